@@ -72,13 +72,33 @@ def server_of_match(match_id: Column) -> Column:
     return F.substring_index(match_id, "_", 1)
 
 
+def utc_date(epoch_s: Column) -> Column:
+    """UTC calendar date of an epoch-seconds column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_s / 86400).cast("int"))
+
+
+def epoch_of_date(date: Column) -> Column:
+    """Epoch second of the UTC midnight starting a date."""
+    return F.unix_date(date).cast("bigint") * 86400
+
+
 def month_label(epoch_s: Column) -> Column:
-    """UTC ``yyyy-MM`` of an epoch-seconds column (session zone must be UTC)."""
-    return F.date_format(F.timestamp_seconds(epoch_s), "yyyy-MM")
+    """UTC ``yyyy-MM`` of an epoch-seconds column."""
+    return F.date_format(utc_date(epoch_s), "yyyy-MM")
+
+
+def ts_month_label(ts: Column) -> Column:
+    """UTC ``yyyy-MM`` of a timestamp column."""
+    return month_label(F.unix_seconds(ts))
+
+
+def month_start_s(epoch_s: Column) -> Column:
+    """Epoch second of the UTC month start containing ``epoch_s``."""
+    return epoch_of_date(F.trunc(utc_date(epoch_s), "month"))
 
 
 def season_label(epoch_s: Column) -> Column:
     """UTC ``yyyy-S1`` (Jan-Apr), ``yyyy-S2`` (May-Aug) or ``yyyy-S3`` (Sep-Dec)."""
-    ts = F.timestamp_seconds(epoch_s)
-    season = F.floor((F.month(ts) - 1) / 4).cast("int") + 1
-    return F.format_string("%04d-S%d", F.year(ts), season)
+    d = utc_date(epoch_s)
+    season = F.floor((F.month(d) - 1) / 4).cast("int") + 1
+    return F.format_string("%04d-S%d", F.year(d), season)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pentaplex.functions.domain import (DATA_TYPES, RANKED_SOLO_QUEUE, RANKED_TYPE, REGIONS,
                                         STAGES, SUMMARY, TASK_REGIONS, TIMELINE, UUID_PATTERN,
-                                        queue_of, region_of)
+                                        epoch_of_date, month_start_s, queue_of, region_of,
+                                        utc_date)
 
 DEFAULT_MIN_MONTH = "202407"
 
@@ -97,15 +98,15 @@ def _month_start(yyyymm: str) -> dt.date:
 
 def month_sequence(first: Column, last_instant: Column) -> Column:
     """Month-start dates from ``first`` to the month of ``last_instant``; empty if first is later."""
-    last = F.trunc(F.to_date(last_instant), "month")
+    last = F.trunc(utc_date(F.unix_seconds(last_instant)), "month")
     return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))) \
         .otherwise(F.array().cast("array<date>"))
 
 
 def window_bounds(month_start: Column) -> list[Column]:
     """start_s and end_s (next month's start minus one second) of a month-start date."""
-    start = F.unix_seconds(F.to_timestamp(month_start))
-    end = F.unix_seconds(F.to_timestamp(F.add_months(month_start, 1))) - 1
+    start = epoch_of_date(month_start)
+    end = epoch_of_date(F.add_months(month_start, 1)) - 1
     return [start.alias("start_s"), end.alias("end_s")]
 
 
@@ -138,7 +139,7 @@ def ranked_history(history: DataFrame) -> DataFrame:
 
 def window_start_of(started_s: Column) -> Column:
     """Epoch second of the UTC month start containing ``started_s``."""
-    return F.unix_seconds(F.date_trunc("month", F.timestamp_seconds(started_s)))
+    return month_start_s(started_s)
 
 
 def list_matches(history: DataFrame, first_month: str = DEFAULT_MIN_MONTH,

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pentaplex.functions.domain import ts_month_label
 from pentaplex.functions.scan import running_sums
 
 GROUP = ["player", "position", "champion", "month"]
@@ -22,7 +23,7 @@ def usable_events(events: DataFrame) -> DataFrame:
     """Distinct-seq events with a real metric, and their UTC month."""
     return (events.filter(F.col("metric").isNotNull() & ~F.isnan("metric"))
             .dropDuplicates(["seq"])
-            .withColumn("month", F.date_format("ts", "yyyy-MM")))
+            .withColumn("month", ts_month_label(F.col("ts"))))
 
 
 def group_key(cols: list[str]) -> Column:
@@ -49,7 +50,7 @@ def running_average(events: DataFrame, seq_span: int = DEFAULT_SEQ_SPAN) -> Data
 
 def route_month(month: Column, as_of) -> Column:
     """'current' for the month of as_of, 'past' before it, 'future' after it."""
-    label = F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM")
+    label = ts_month_label(F.lit(as_of).cast("timestamp"))
     return F.when(month == label, "current").when(month < label, "past").otherwise("future")
 
 

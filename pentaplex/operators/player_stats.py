@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pentaplex.functions.arrays import array_sum, ratio
-from pentaplex.functions.domain import season_label
+from pentaplex.functions.domain import month_label, season_label
 from pentaplex.operators.match_stats import participants, score_of, team_match_stats
 
 GROUP = ["puuid", "period", "champion_id", "position"]
@@ -35,7 +35,7 @@ def with_team_share(matches: DataFrame) -> DataFrame:
         s["started_s"].alias("started_s"), s["duration_s"].alias("duration_s"),
         s["winning_team"].alias("winning_team"), "p.*",
         score_of(F.col("p")).alias("score"),
-        F.date_format(F.timestamp_seconds(s["started_s"]), "yyyy-MM").alias("month"),
+        month_label(s["started_s"]).alias("month"),
         (F.col("p.team") == s["winning_team"]).alias("win"),
         F.when(F.size(scores) > 0, team_score).alias("team_score"),
     ).withColumn("team_share", ratio(F.col("score"), F.col("team_score")))
@@ -147,8 +147,7 @@ def team_period(matches: DataFrame, rosters: DataFrame) -> DataFrame:
     sides = team_match_stats(matches).join(
         matches.select("match_id", F.col("summary.started_s").alias("started_s")), "match_id")
     registered = sides.join(registered_sides(matches, rosters), ["match_id", "team"])
-    registered = registered.withColumn(
-        "period", F.date_format(F.timestamp_seconds("started_s"), "yyyy-MM"))
+    registered = registered.withColumn("period", month_label(F.col("started_s")))
     agg = registered.groupBy("team_id", "period").agg(
         F.count("*").alias("matches"),
         *[F.avg(col).alias(name) for name, col in TEAM_AXES])

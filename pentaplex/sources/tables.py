@@ -43,7 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read the parquet files under ``path`` as a stream with the declared schema of ``name``."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+    """Read parquet files as a stream with the declared schema of table ``name``.
+
+    ``path`` is a folder whose files arrive over time, or one landed file (then its folder is
+    watched for files of that name only). Files are taken in arrival order, at most
+    ``max_files_per_trigger`` per micro-batch.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
