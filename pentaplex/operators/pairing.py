@@ -28,28 +28,34 @@ def label_arrivals(valid: DataFrame, seq_span: int = DEFAULT_SEQ_SPAN) -> DataFr
 
     Input columns: match_id, seq, data_type (copies sharing a seq are allowed).
     Output: match_id, seq, data_type, emits, partner_seq (the row it pairs with), is_last.
+    Types travel as a boolean so every aggregate keeps a fixed-width buffer (hash aggregate).
     """
-    rows = (valid.select("match_id", "seq", "data_type")
-            .withColumn("chunk", F.floor(F.col("seq") / F.lit(seq_span))))
+    # The not-null filters are stated up front: the join below would otherwise infer them on
+    # one use of ``rows`` only, and the two uses would no longer share one shuffle.
+    rows = (valid.select("match_id", "seq", F.col("data_type") == SUMMARY)
+            .toDF("match_id", "seq", "is_summary")
+            .withColumn("chunk", F.floor(F.col("seq") / F.lit(seq_span)))
+            .filter(F.col("match_id").isNotNull() & F.col("seq").isNotNull()
+                    & F.col("chunk").isNotNull() & F.col("is_summary").isNotNull()))
     w = Window.partitionBy("match_id", "chunk").orderBy("seq")
     rows = (rows.withColumn("_dup", F.lag("seq").over(w) == F.col("seq"))
             .filter(~F.coalesce(F.col("_dup"), F.lit(False))).drop("_dup"))
     rows = rows.select(
-        "match_id", "chunk", "seq", "data_type",
+        "match_id", "chunk", "seq", "is_summary",
         F.row_number().over(w).alias("j"),
-        F.lag("data_type").over(w).alias("prev_type"),
+        F.lag("is_summary").over(w).alias("prev_type"),
         F.lag("seq").over(w).alias("prev_seq"),
     )
     # Latest local non-switch row among rows 2..j; row 1's status depends on the chunk before.
     rows = rows.withColumn(
         "lns",
-        F.max(F.when((F.col("j") > 1) & (F.col("data_type") == F.col("prev_type")), F.col("j")))
+        F.max(F.when((F.col("j") > 1) & (F.col("is_summary") == F.col("prev_type")), F.col("j")))
         .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     chunks = rows.groupBy("match_id", "chunk").agg(
         F.max("j").alias("n"),
-        F.min_by("data_type", "seq").alias("first_type"),
-        F.max_by("data_type", "seq").alias("last_type"),
+        F.min_by("is_summary", "seq").alias("first_type"),
+        F.max_by("is_summary", "seq").alias("last_type"),
         F.max("seq").alias("last_seq"),
         F.max("lns").alias("lns_last"),
     )
@@ -74,7 +80,8 @@ def label_arrivals(valid: DataFrame, seq_span: int = DEFAULT_SEQ_SPAN) -> DataFr
                          .otherwise(F.col("carry_l")))
     index = F.col("offset") + F.col("j")
     return labelled.select(
-        "match_id", "seq", "data_type",
+        "match_id", "seq",
+        F.when(F.col("is_summary"), F.lit(SUMMARY)).otherwise(F.lit(TIMELINE)).alias("data_type"),
         (((index - latest_non_switch) % 2) == 1).alias("emits"),
         F.when(F.col("j") == 1, F.col("prev_last_seq")).otherwise(F.col("prev_seq"))
         .alias("partner_seq"),
@@ -111,8 +118,8 @@ def latest_pairs(pairs: DataFrame) -> DataFrame:
     Output: match_id, pair_seq, summary_seq, timeline_seq, pairs. A partial aggregate, so a
     match with many pairs is combined map-side before the shuffle.
     """
-    latest = F.max_by(F.struct("summary_seq", "timeline_seq"), "pair_seq")
     return (pairs.groupBy("match_id")
-            .agg(F.max("pair_seq").alias("pair_seq"), latest.alias("_l"),
-                 F.count("*").alias("pairs"))
-            .select("match_id", "pair_seq", "_l.summary_seq", "_l.timeline_seq", "pairs"))
+            .agg(F.max("pair_seq").alias("pair_seq"),
+                 F.max_by("summary_seq", "pair_seq").alias("summary_seq"),
+                 F.max_by("timeline_seq", "pair_seq").alias("timeline_seq"),
+                 F.count("*").alias("pairs")))
