@@ -36,8 +36,16 @@ def staged(tmp_path, data_dir, name, order, parts=4):
 
 
 def land(files, landing):
-    for f in files:
-        shutil.copy(f, landing / os.path.basename(f))
+    """Copy files into the landing folder with increasing modification times, the order in
+    which the file source takes them."""
+    import time
+
+    base = time.time()
+    for i, f in enumerate(files):
+        dest = landing / os.path.basename(f)
+        shutil.copy(f, dest)
+        stamp = base + int(os.path.basename(f).split("-")[1].split(".")[0])
+        os.utime(dest, (stamp, stamp))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
