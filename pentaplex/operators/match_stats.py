@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import os
+
 from pentaplex.functions.arrays import array_mean, array_sum, ratio
 from pentaplex.functions.domain import month_label
-from pentaplex.operators.deliveries import (summary_documents, timeline_documents,
-                                            valid_deliveries)
+from pentaplex.functions.json import parse_summary, parse_timeline
+from pentaplex.operators.deliveries import valid_deliveries
 from pentaplex.operators.pairing import latest_pairs, pair_documents
 
 TEAMS = (100, 200)
@@ -26,17 +28,35 @@ def score_of(p) -> Column:
             + p["building_damage"] + p["elite_damage"] + p["gold_earned"]).cast("bigint")
 
 
+def reduced_documents(valid: DataFrame) -> DataFrame:
+    """Valid rows with both reduced forms: summary struct for POSTMATCH, timeline for BYTIME."""
+    return valid.select(
+        "match_id", "seq", "data_type",
+        F.when(F.col("data_type") == "POSTMATCH", parse_summary(F.col("data"))).alias("summary"),
+        F.when(F.col("data_type") == "BYTIME", parse_timeline(F.col("data"))).alias("timeline"))
+
+
 class MatchDocuments:
     """The validated deliveries of one read, with their pairs and reduced documents.
 
-    Building it is lazy; each property is a DataFrame over the same validated input.
+    With ``work_dir`` the reduced valid documents are written there once as parquet (one JSON
+    pass over the deliveries) and pairing and both document tables read that table, columns
+    pruned. Without it everything stays lazy and the deliveries are parsed per use.
     """
 
-    def __init__(self, deliveries: DataFrame):
-        self.valid = valid_deliveries(deliveries)
-        self.pairs = pair_documents(self.valid)
-        self.summaries = summary_documents(self.valid)
-        self.timelines = timeline_documents(self.valid)
+    def __init__(self, deliveries: DataFrame, work_dir: str | None = None):
+        reduced = reduced_documents(valid_deliveries(deliveries))
+        self.work_dir = work_dir
+        if work_dir is not None:
+            path = os.path.join(work_dir, "reduced")
+            reduced.write.mode("overwrite").parquet(path)
+            reduced = deliveries.sparkSession.read.parquet(path)
+        self.reduced = reduced
+        self.pairs = pair_documents(reduced)
+        self.summaries = (reduced.filter(F.col("summary").isNotNull())
+                          .select("match_id", "seq", "summary").dropDuplicates(["seq"]))
+        self.timelines = (reduced.filter(F.col("timeline").isNotNull())
+                          .select("match_id", "seq", "timeline").dropDuplicates(["seq"]))
 
     def with_summary(self, pairs: DataFrame) -> DataFrame:
         docs = self.summaries.select(F.col("seq").alias("summary_seq"), "summary")
@@ -46,10 +66,22 @@ class MatchDocuments:
         docs = self.timelines.select(F.col("seq").alias("timeline_seq"), "timeline")
         return pairs.join(docs, "timeline_seq")
 
-    def latest(self, timeline: bool = False) -> DataFrame:
-        """One row per paired match: its latest pair, pair count and summary (and timeline)."""
+    def _cut(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table that several consumers read, so it is computed once."""
+        if self.work_dir is None:
+            return df
+        path = os.path.join(self.work_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    def latest(self, timeline: bool = False, shared: bool = False) -> DataFrame:
+        """One row per paired match: its latest pair, pair count and summary (and timeline).
+
+        ``shared`` writes the table once when the caller reads it more than once.
+        """
         matches = self.with_summary(latest_pairs(self.pairs))
-        return self.with_timeline(matches) if timeline else matches
+        matches = self.with_timeline(matches) if timeline else matches
+        return self._cut(matches, "latest_timeline" if timeline else "latest") if shared else matches
 
     def all_pairs(self, timeline: bool = True) -> DataFrame:
         """Every emitted pair with its summary (and timeline)."""

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from pentaplex.operators import deliveries as dl
 from pentaplex.operators import match_stats as ms
 from pentaplex.operators import player_stats as ps
-from pentaplex.operators.pairing import pair_documents as pair_rows
 from pentaplex.operators.pairing import unpaired_documents as held_rows
+from pentaplex.session import run_dir
 from pentaplex.sources.tables import read_table
 
 
 def _docs(spark: SparkSession, data_dir: str) -> ms.MatchDocuments:
-    return ms.MatchDocuments(read_table(spark, data_dir, "deliveries"))
+    """Deliveries validated and reduced once, into a new folder under the shared folder."""
+    return ms.MatchDocuments(read_table(spark, data_dir, "deliveries"),
+                             run_dir(spark, "match_documents"))
 
 
 def filter_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +40,11 @@ def reduce_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = dl.valid_deliveries(read_table(spark, data_dir, "deliveries"))
-    return pair_rows(valid)
+    return _docs(spark, data_dir).pairs
 
 
 def unpaired_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = dl.valid_deliveries(read_table(spark, data_dir, "deliveries"))
-    return held_rows(valid)
+    return held_rows(_docs(spark, data_dir).reduced)
 
 
 def enrich_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ps.team_period(_docs(spark, data_dir).latest(), read_table(spark, data_dir, "rosters"))
+    return ps.team_period(_docs(spark, data_dir).latest(shared=True),
+                          read_table(spark, data_dir, "rosters"))
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +109,12 @@ def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ps.stats_player_records(_docs(spark, data_dir).latest()).select(
+    return ps.stats_player_records(_docs(spark, data_dir).latest(shared=True)).select(
         "puuid", "period", "kind", "champion_id", "position", "matches_played", "winrate")
 
 
 def stats_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = ps.stats_match_records(_docs(spark, data_dir).latest(),
+    records = ps.stats_match_records(_docs(spark, data_dir).latest(shared=True),
                                      read_table(spark, data_dir, "rosters"))
     return records.select("match_id", "kind", "team100_id", "team200_id", "winning_team")
 
@@ -124,4 +125,4 @@ def peek_topic(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            ("DataFrame", "SparkSession", "F", "annotations", "dl", "ms", "ps", "read_table",
-            "pair_rows", "held_rows")]
+            "held_rows", "run_dir")]

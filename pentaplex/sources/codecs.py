@@ -106,45 +106,47 @@ _STATE = ["fld", "reading", "v", "sh", "rem", "s0", "l0", "e1", "s2", "l2", "u3"
           "err", "extra"]
 
 
-def _state(acc, **changes) -> Column:
-    return F.struct(*[(changes[k] if k in changes else acc[k]).alias(k) for k in _STATE])
-
-
 def _step(acc, byte: Column, i: Column) -> Column:
-    """Consume one body byte: either a varint byte or a byte of the current string."""
-    fld, v = acc["fld"], acc["v"]
-    v_new = v.bitwiseOR(_shl(byte.bitwiseAND(F.lit(127)).cast("bigint"), acc["sh"]))
+    """Consume one body byte: a varint byte, or a byte of the current string.
+
+    Each state field is updated by its own small expression, which keeps the whole step a
+    few hundred expression nodes however many fields the record has.
+    """
+    fld, v, sh, rem = acc["fld"], acc["v"], acc["sh"], acc["rem"]
+    active = ~acc["err"] & (fld != _DONE)
+    v_new = v.bitwiseOR(_shl(byte.bitwiseAND(F.lit(127)).cast("bigint"), sh))
     z = unzigzag(v_new)
-    complete = byte < 128
-    reset = {"v": F.lit(0).cast("bigint"), "sh": F.lit(0)}
-
-    def after_varint() -> Column:
-        # A string length: remember where the bytes start; skip them next (if any).
-        def string_field(start_key, len_key, nxt):
-            return F.when(z < 0, _state(acc, err=F.lit(True))).when(
-                z == 0, _state(acc, fld=F.lit(nxt), **{start_key: i + 1, len_key: F.lit(0)}, **reset)
-            ).otherwise(_state(acc, reading=F.lit(False), rem=z,
-                               **{start_key: i + 1, len_key: z}, **reset))
-
-        return (F.when(fld == 0, string_field("s0", "l0", 1))
-                .when(fld == 1, _state(acc, fld=F.lit(2), e1=z, **reset))
-                .when(fld == 2, string_field("s2", "l2", 3))
-                .when(fld == 3, F.when(z == 0, _state(acc, fld=F.lit(_DONE), u3=z, **reset))
-                      .when(z == 1, _state(acc, fld=F.lit(4), u3=z, **reset))
-                      .otherwise(_state(acc, err=F.lit(True))))
-                .otherwise(string_field("s4", "l4", _DONE)))
-
-    next_after_string = F.when(fld == 0, 1).when(fld == 2, 3).otherwise(_DONE)
-    return (F.when(acc["err"], acc)
-            .when(fld == _DONE, _state(acc, extra=F.lit(True)))
-            .when(acc["reading"],
-                  F.when(complete, after_varint())
-                  .when(acc["sh"] >= 63, _state(acc, err=F.lit(True)))
-                  .otherwise(_state(acc, v=v_new, sh=acc["sh"] + 7)))
-            .otherwise(F.when(acc["rem"] == 1,
-                              _state(acc, reading=F.lit(True), rem=F.lit(0).cast("bigint"),
-                                     fld=next_after_string))
-                       .otherwise(_state(acc, rem=acc["rem"] - 1))))
+    fin = active & acc["reading"] & (byte < 128)
+    cont = active & acc["reading"] & (byte >= 128)
+    skip = active & ~acc["reading"]
+    is_str = fld.isin(0, 2, 4)
+    nxt = F.when(fld == 0, F.lit(1)).when(fld == 2, F.lit(3)).otherwise(F.lit(_DONE))
+
+    def at(k: int) -> Column:
+        return fin & (fld == k)
+
+    err = (acc["err"] | (fin & is_str & (z < 0)) | (at(3) & ~z.isin(0, 1))
+           | (cont & (sh >= 63)))
+    new_fld = (F.when(fin & is_str & (z == 0), nxt).when(at(1), F.lit(2))
+               .when(at(3) & (z == 0), F.lit(_DONE)).when(at(3) & (z == 1), F.lit(4))
+               .when(skip & (rem == 1), nxt).otherwise(fld))
+    reading = (F.when(fin & is_str & (z > 0), F.lit(False)).when(skip & (rem == 1), F.lit(True))
+               .otherwise(acc["reading"]))
+    fields = {
+        "fld": new_fld,
+        "reading": reading,
+        "v": F.when(cont, v_new).when(fin, F.lit(0).cast("bigint")).otherwise(v),
+        "sh": F.when(cont, sh + 7).when(fin, F.lit(0)).otherwise(sh),
+        "rem": F.when(fin & is_str & (z > 0), z).when(skip, rem - 1).otherwise(rem),
+        "s0": F.when(at(0), i + 1).otherwise(acc["s0"]), "l0": F.when(at(0), z).otherwise(acc["l0"]),
+        "e1": F.when(at(1), z).otherwise(acc["e1"]),
+        "s2": F.when(at(2), i + 1).otherwise(acc["s2"]), "l2": F.when(at(2), z).otherwise(acc["l2"]),
+        "u3": F.when(at(3), z).otherwise(acc["u3"]),
+        "s4": F.when(at(4), i + 1).otherwise(acc["s4"]), "l4": F.when(at(4), z).otherwise(acc["l4"]),
+        "err": err,
+        "extra": acc["extra"] | (~acc["err"] & (fld == _DONE)),
+    }
+    return F.struct(*[fields[k].alias(k) for k in _STATE])
 
 
 def parse_request_body(body: Column) -> Column:
