@@ -288,3 +288,37 @@ def enrich_match(pairs: DataFrame) -> DataFrame:
         score_of(p).alias("score"),
         F.try_element_at(F.col("gold_600s"), p["slot"]).alias("gold_600"),
     )
+
+
+def stats_gold_records(matches: DataFrame, step_s: int = 60) -> DataFrame:
+    """One gold record per match: ``player_gold`` maps each slot ('1'-'10') and ``team_gold``
+    each team ('100', '200') to its gold at seconds 0, step_s, ... up to the duration.
+
+    Built on the match row with array functions, so no shuffle; a value is null where no frame
+    precedes the sample or a team slot is missing.
+    """
+    frames = F.array_sort(F.col("timeline.frames"),
+                          lambda a, b: F.when(a["second"] < b["second"], -1)
+                          .when(a["second"] > b["second"], 1).otherwise(0))
+    samples = F.sequence(F.lit(0), F.greatest(F.col("summary.duration_s"), F.lit(0)), F.lit(step_s))
+    rows = matches.filter(F.col("summary.duration_s").isNotNull()).select(
+        "match_id", F.transform(samples, lambda t: F.element_at(
+            F.filter(frames, lambda f: f["second"] <= t), -1)["gold"]).alias("g"))
+
+    def slot_curve(slot: Column) -> Column:
+        return F.transform(F.col("g"), lambda g: F.try_element_at(g, slot).cast("double"))
+
+    def team_curve(first: int) -> Column:
+        def at(g):
+            vals = F.transform(F.sequence(F.lit(first), F.lit(first + 4)),
+                               lambda s: F.try_element_at(g, s).cast("double"))
+            return F.when(F.size(F.filter(vals, lambda v: v.isNull())) == 0,
+                          F.aggregate(vals, F.lit(0.0), lambda a, v: a + v))
+        return F.transform(F.col("g"), at)
+
+    slots = F.sequence(F.lit(1), F.lit(10))
+    return rows.select(
+        "match_id", F.lit(step_s).alias("step_s"),
+        F.map_from_arrays(F.transform(slots, lambda s: s.cast("string")),
+                          F.transform(slots, slot_curve)).alias("player_gold"),
+        F.create_map(F.lit("100"), team_curve(1), F.lit("200"), team_curve(6)).alias("team_gold"))

@@ -83,6 +83,10 @@ def team_gold(spark: SparkSession, data_dir: str, step_s: int = 60) -> DataFrame
     return ms.team_gold(_docs(spark, data_dir).latest(timeline=True), step_s)
 
 
+def stats_gold_records(spark: SparkSession, data_dir: str, step_s: int = 60) -> DataFrame:
+    return ms.stats_gold_records(_docs(spark, data_dir).latest(timeline=True), step_s)
+
+
 def player_month_kda(spark: SparkSession, data_dir: str) -> DataFrame:
     return ps.player_month_kda(_docs(spark, data_dir).latest())
 

@@ -108,3 +108,18 @@ def test_fan_out_records(spark, data_root, tmp_path):
         if r.kind == "team":
             assert [t["team"] for t in obj["teams"]] == [100, 200]
     assert set(kinds) == {"player", "team", "game"} and len(set(kinds.values())) == 1
+
+
+def test_gold_records_agree_with_curve_rows(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    records = {r.match_id: r for r in mq.stats_gold_records(spark, data_dir).collect()}
+    players = mq.player_gold(spark, data_dir).collect()
+    teams = mq.team_gold(spark, data_dir).collect()
+    assert records
+    for r in players:
+        curve = records[r.match_id].player_gold[str(r.slot)]
+        value = curve[r.second // 60]
+        assert (value is None and r.gold is None) or value == float(r.gold)
+    for r in teams:
+        value = records[r.match_id].team_gold[str(r.team)][r.second // 60]
+        assert (value is None and r.gold is None) or value == float(r.gold)
