@@ -32,8 +32,10 @@ def _pair_function(ttl_ms: int | None):
         held_type = held_seq = held_payload = last_seq = None
         if state.exists:
             held_type, held_seq, held_payload, last_seq = state.get
-        rows = pd.concat([b[["seq", "data_type", "payload"]] for b in batches], ignore_index=True)
-        rows = rows.drop_duplicates("seq").sort_values("seq")
+        parts = [b[["seq", "data_type", "payload"]] for b in batches if len(b)]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True).drop_duplicates("seq").sort_values("seq")
         slots = {}
         if held_type is not None:
             slots[held_type] = (held_seq, held_payload)
