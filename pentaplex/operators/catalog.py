@@ -114,45 +114,94 @@ def advance_matches(catalog: DataFrame, commands: DataFrame):
     return outcomes, new_catalog
 
 
-def apply_commands(catalog: DataFrame, commands: DataFrame, links: DataFrame):
+DEFAULT_CMD_SPAN = 1 << 20
+
+
+def _chunk_carry(rows: DataFrame, aggs: dict, carries: dict) -> DataFrame:
+    """Per (id, chunk) summaries, prefix-combined over earlier chunks of the same id and
+    joined back, so each chunk of a hot id is processed by its own task."""
+    parts = ["_gk", "_chunk"]
+    summary = rows.groupBy(*parts).agg(*[v.alias(k) for k, v in aggs.items()])
+    before = Window.partitionBy("_gk").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*parts, *[fn(before).alias(k) for k, fn in carries.items()])
+    return rows.join(carry, parts)
+
+
+def apply_commands(catalog: DataFrame, commands: DataFrame, links: DataFrame,
+                   cmd_span: int = DEFAULT_CMD_SPAN):
     """Apply a mixed command log in cmd_seq order, each command seeing earlier effects.
 
     Returns (outcomes, final catalog). Outcomes: cmd_seq, action, match_id, status (stored
     status after the command, null when absent) and outcome.
+
+    Per id the log is a prefix scan, computed in cmd_seq chunks of ``cmd_span``: (1) whether
+    the id is stored after each command is decided by its last insert-or-delete event, and
+    (2) its status by the last effective insert and the advances since. Each phase scans
+    chunks locally and carries a one-row-per-chunk summary across chunk borders.
     """
     valid = valid_match_id(F.col("match_id"))
     rows = (commands.join(_stored(catalog), "match_id", "left")
             .join(referenced_ids(links), "match_id", "left")
             .withColumn("_valid", valid)
-            .withColumn("init_exists", F.col("stored").isNotNull()))
-    w = Window.partitionBy("match_id").orderBy("cmd_seq")
+            .withColumn("init_exists", F.col("stored").isNotNull())
+            .withColumn("_gk", F.struct("match_id"))
+            .withColumn("_chunk", F.floor(F.col("cmd_seq") / F.lit(cmd_span))))
+    rows = rows.filter(F.col("_chunk").isNotNull())
+    w = Window.partitionBy("_gk", "_chunk").orderBy("cmd_seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_insert = F.col("_valid") & (F.col("action") == "insert") & _non_empty(F.col("status"))
     is_delete = F.col("_valid") & (F.col("action") == "delete") & F.col("referenced").isNull()
-    rows = rows.withColumn("ev", F.when(is_insert, "I").when(is_delete, "D"))
-    rows = rows.withColumn(
-        "exists_after",
-        F.coalesce(F.last("ev", ignorenulls=True).over(upto) == "I", F.col("init_exists")))
-    rows = rows.withColumn(
-        "exists_before", F.coalesce(F.lag("exists_after").over(w), F.col("init_exists")))
-    rows = rows.withColumn("eff_insert", (F.col("ev") == "I") & ~F.col("exists_before"))
     is_advance = F.col("_valid") & (F.col("action") == "advance")
-    rows = rows.withColumn("advances", F.count(F.when(is_advance, 1)).over(upto))
-    rows = rows.withColumn(
-        "base_status", F.coalesce(
-            F.last(F.when(F.col("eff_insert"), F.col("status")), ignorenulls=True).over(upto),
-            F.col("stored_status")))
-    rows = rows.withColumn(
-        "base_advances", F.coalesce(
-            F.last(F.when(F.col("eff_insert"), F.col("advances")), ignorenulls=True).over(upto),
-            F.lit(0)))
-    status_after = F.when(
-        F.col("exists_after"),
-        F.when((F.col("base_status") == "QUEUED") & (F.col("advances") > F.col("base_advances")),
-               "DOWNLOADED").otherwise(F.col("base_status")))
-    rows = rows.withColumn("status_after", status_after)
-    rows = rows.withColumn("status_before", F.coalesce(
-        F.lag("status_after").over(w), F.when(F.col("init_exists"), F.col("stored_status"))))
+    rows = rows.withColumns({
+        "ev": F.when(is_insert, "I").when(is_delete, "D"),
+        "adv": is_advance.cast("int"),
+    }).withColumns({
+        "j": F.row_number().over(w),
+        "loc_ev": F.last("ev", ignorenulls=True).over(upto),
+        "loc_adv": F.sum("adv").over(upto),
+    })
+    # Phase 1: stored-or-absent after each command, and the advance count so far.
+    rows = _chunk_carry(
+        rows,
+        {"last_ev": F.max_by("ev", F.when(F.col("ev").isNotNull(), F.col("cmd_seq"))),
+         "n_adv": F.sum("adv")},
+        {"prev_ev": lambda b: F.last("last_ev", ignorenulls=True).over(b),
+         "adv_before": lambda b: F.coalesce(F.sum("n_adv").over(b), F.lit(0))})
+    rows = rows.withColumns({
+        "exists_after": F.coalesce(F.coalesce(F.col("loc_ev"), F.col("prev_ev")) == "I",
+                                   F.col("init_exists")),
+        "exists_start": F.coalesce(F.col("prev_ev") == "I", F.col("init_exists")),
+        "advances": F.col("adv_before") + F.col("loc_adv"),
+    })
+    rows = rows.withColumn("exists_before", F.when(F.col("j") == 1, F.col("exists_start"))
+                           .otherwise(F.lag("exists_after").over(w)))
+    rows = rows.withColumn("eff_insert", (F.col("ev") == "I") & ~F.col("exists_before"))
+    rows = rows.withColumns({
+        "loc_base": F.last(F.when(F.col("eff_insert"), F.col("status")), ignorenulls=True).over(upto),
+        "loc_base_adv": F.last(F.when(F.col("eff_insert"), F.col("advances")), ignorenulls=True).over(upto),
+    })
+    # Phase 2: status set by the last effective insert (or stored), and advances since then.
+    eff_seq = F.when(F.col("eff_insert"), F.col("cmd_seq"))
+    rows = _chunk_carry(
+        rows.drop("last_ev", "n_adv", "prev_ev", "adv_before"),
+        {"last_base": F.max_by("status", eff_seq), "last_base_adv": F.max_by("advances", eff_seq),
+         "n_adv2": F.sum("adv")},
+        {"carry_base": lambda b: F.last("last_base", ignorenulls=True).over(b),
+         "carry_base_adv": lambda b: F.last("last_base_adv", ignorenulls=True).over(b),
+         "adv_start": lambda b: F.coalesce(F.sum("n_adv2").over(b), F.lit(0))})
+
+    def status_from(exists, base, base_adv, advances):
+        return F.when(exists, F.when((base == "QUEUED") & (advances > base_adv), "DOWNLOADED")
+                      .otherwise(base))
+
+    carried_base = F.coalesce(F.col("carry_base"), F.col("stored_status"))
+    carried_adv = F.coalesce(F.col("carry_base_adv"), F.lit(0))
+    rows = rows.withColumn("status_after", status_from(
+        F.col("exists_after"), F.coalesce(F.col("loc_base"), carried_base),
+        F.coalesce(F.col("loc_base_adv"), carried_adv), F.col("advances")))
+    rows = rows.withColumn("status_before", F.when(F.col("j") == 1, status_from(
+        F.col("exists_start"), carried_base, carried_adv, F.col("adv_start")))
+        .otherwise(F.lag("status_after").over(w)))
     action = F.col("action")
     before = F.col("exists_before")
     outcome = (F.when(~F.col("_valid"), "invalid_id")

@@ -125,3 +125,37 @@ def test_read_queries_match_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     sql = getattr(catalog_sql, name.upper() + "_SQL")
     assert_same(getattr(cq, name)(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_command_log_split_into_small_chunks(spark, data_root, folder):
+    from pentaplex.operators.catalog import apply_commands
+    from pentaplex.sources.tables import read_table
+
+    data_dir = f"{data_root}/{folder}"
+    catalog, commands, linked = load(data_dir)
+    want, final = simulate(catalog, commands, linked, {"lookup", "insert", "delete", "advance"})
+    outcomes, new_catalog = apply_commands(read_table(spark, data_dir, "match_catalog"),
+                                           read_table(spark, data_dir, "catalog_commands"),
+                                           read_table(spark, data_dir, "match_history"), cmd_span=2)
+    assert {r.cmd_seq: (r.action, r.match_id, r.status, r.outcome) for r in outcomes.collect()} == want
+    assert {r.match_id: r.status for r in new_catalog.collect()} == final
+
+
+def test_one_hot_id(spark):
+    from pentaplex.operators.catalog import apply_commands
+
+    # Made-up log hammering one id: inserts, advances, deletes and lookups in turns.
+    mid = "KR_0000000042"
+    cycle = [("insert", "QUEUED"), ("lookup", None), ("advance", None), ("advance", None),
+             ("insert", "FAILED"), ("delete", None), ("lookup", None), ("advance", None),
+             ("insert", ""), ("insert", "QUEUED")]
+    commands = [(i, a, mid, st) for i, (a, st) in enumerate(cycle * 30)]
+    cmd_df = spark.createDataFrame(commands, "cmd_seq bigint, action string, match_id string, status string")
+    cat_df = spark.createDataFrame([("KR_0000000001", "QUEUED")], "match_id string, status string")
+    links = spark.createDataFrame([("KR_0000000001", "x")], "match_id string, puuid string")
+    want, final = simulate({"KR_0000000001": "QUEUED"}, commands, set(), {"lookup", "insert", "delete", "advance"})
+    for span in (1, 7, 1 << 20):
+        outcomes, new_catalog = apply_commands(cat_df, cmd_df, links, cmd_span=span)
+        assert {r.cmd_seq: (r.action, r.match_id, r.status, r.outcome) for r in outcomes.collect()} == want
+        assert {r.match_id: r.status for r in new_catalog.collect()} == final
