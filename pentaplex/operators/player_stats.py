@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pentaplex.functions.arrays import array_sum, ratio
-from pentaplex.functions.domain import month_label, season_label
+from pentaplex.functions.domain import month_label, season_label, utc_date
 from pentaplex.operators.match_stats import participants, score_of, team_match_stats
 
 GROUP = ["puuid", "period", "champion_id", "position"]
@@ -156,12 +156,27 @@ def team_period(matches: DataFrame, rosters: DataFrame) -> DataFrame:
     return agg.select("team_id", "period", "matches", graph.alias("spider_graph"))
 
 
-def period_rollup(matches: DataFrame) -> DataFrame:
-    """Matches, wins and KDA per player under both a month and a season period."""
+def season_days(seasons: DataFrame) -> DataFrame:
+    """One row per calendar day of each season: (season, day) from (season, start_date, end_date)."""
+    return seasons.select("season", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+
+
+def period_rollup(matches: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
+    """Matches, wins and KDA per player under both a month and a season period.
+
+    Seasons come from a caller's calendar table (season, start_date, end_date), matched on the
+    UTC date a match started; by default S1 is January-April, S2 May-August and S3
+    September-December of each year, labelled 'yyyy-Sn'.
+    """
     rows = participants(matches)
-    rows = rows.withColumn("period", F.explode(F.array(F.col("month"),
-                                                       season_label(F.col("started_s")))))
-    return rows.groupBy("puuid", "period").agg(
+    if seasons is None:
+        by_season = rows.withColumn("period", season_label(F.col("started_s")))
+    else:
+        days = season_days(seasons)
+        by_season = (rows.withColumn("day", utc_date(F.col("started_s")))
+                     .join(days, "day").withColumnRenamed("season", "period").drop("day"))
+    periods = rows.withColumn("period", F.col("month")).unionByName(by_season)
+    return periods.groupBy("puuid", "period").agg(
         F.count("*").alias("matches"), F.count_if("win").alias("wins"),
         kda(F.col("kills"), F.col("deaths"), F.col("assists")).alias("kda"))
 

@@ -62,3 +62,20 @@ def test_match_records_pick_smallest_team(spark):
         assert (r.team100_id, r.team200_id) == ("T1", "T2")
         if r.kind == "Contribution":
             assert abs(sum(r.team_contribution[str(s)] for s in range(1, 6)) - 1) < 1e-12
+
+
+def test_period_rollup_with_a_calendar(spark):
+    import datetime as dt
+
+    from pentaplex.operators.player_stats import period_rollup
+
+    matches = made_up_matches(spark)
+    default = {(r.puuid, r.period): r.matches for r in period_rollup(matches).collect()}
+    assert default[("p0", "2024-S2")] == 2 and default[("p0", "2024-07")] == 1
+    calendar = spark.createDataFrame(
+        [("summer", dt.date(2024, 6, 1), dt.date(2024, 7, 31)),
+         ("late", dt.date(2024, 8, 1), dt.date(2024, 12, 31))],
+        "season string, start_date date, end_date date")
+    custom = {(r.puuid, r.period): r.matches for r in period_rollup(matches, calendar).collect()}
+    assert custom[("p0", "summer")] == 1 and custom[("p0", "late")] == 1
+    assert ("p0", "2024-S2") not in custom and custom[("p0", "2024-08")] == 1
