@@ -165,7 +165,10 @@ def plan_downloads(requests: DataFrame, accounts: DataFrame, history: DataFrame,
     checked = requests.withColumn("reason", reason)
     rejects = checked.filter(F.col("reason").isNotNull())
     resolved = aq.resolve_accounts(checked.filter(F.col("reason").isNull()).drop("reason"), accounts)
-    events = aq.request_status_events(resolved, as_of)
+    # Every request gets a status event; a rejected request fails as not found.
+    failed = aq.request_status_events(rejects.withColumn("puuid", F.lit(None).cast("string")), as_of)
+    events = aq.request_status_events(resolved, as_of).unionByName(
+        failed.withColumn("puuid", F.lit(None).cast("string")))
     month_tasks = aq.plan_month_tasks(resolved.filter(F.col("puuid").isNotNull()), as_of, min_month)
     ranked = aq.ranked_history(history).select(
         "puuid", "match_id", aq.window_start_of(F.col("started_s")).alias("start_s"))

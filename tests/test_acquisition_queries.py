@@ -31,3 +31,17 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, name, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(getattr(aq, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_download_plan_writes_one_status_event_per_request(spark, data_root, tmp_path):
+    import duckdb
+
+    data_dir = f"{data_root}/odd"
+    aq.download_plan(spark, data_dir, str(tmp_path))
+    events = spark.read.parquet(str(tmp_path / "status_events")).collect()
+    n = duckdb.connect().execute(
+        f"select count(*) from '{data_dir}/download_requests.parquet'").fetchone()[0]
+    assert len(events) == n
+    rejects = {r.seq for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert rejects
+    assert all(e.status == "FAILED" and e.failure_reason == "NOT_FOUND" for e in events if e.seq in rejects)
