@@ -7,7 +7,6 @@ work is all in ``pentaplex.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pentaplex.operators import deliveries as dl
 from pentaplex.operators import match_stats as ms
@@ -125,8 +124,3 @@ def stats_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peek_topic(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return dl.peek_log(read_table(spark, data_dir, "deliveries"), n)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           ("DataFrame", "SparkSession", "F", "annotations", "dl", "ms", "ps", "read_table",
-            "held_rows", "run_dir")]

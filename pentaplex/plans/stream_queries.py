@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pentaplex.operators import acquisition as aq
 from pentaplex.session import run_dir
 from pentaplex.sources.tables import read_table, stream_table, table_path
 from pentaplex.streaming import jobs
@@ -67,8 +66,3 @@ def plan_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def publish_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return jobs.publish_stats(spark, _stream(spark, data_dir, "deliveries"),
                               out_dir or run_dir(spark, "publish_stats"))
-
-
-__all__ = ["pair_documents_stream", "process_matches_stream", "hourly_pair_files",
-           "latest_status_stream", "monthly_average_stream", "player_stats_stream",
-           "plan_requests_stream", "publish_stats", "aq"]
