@@ -113,7 +113,7 @@ def player_match_stats(matches: DataFrame) -> DataFrame:
 
 
 def _team_entry(teams: Column, team: Column) -> Column:
-    return F.element_at(F.filter(teams, lambda t: t["team"] == team), 1)
+    return F.try_element_at(F.filter(teams, lambda t: t["team"] == team), F.lit(1))
 
 
 def team_rows(matches: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def gold_at(frames: Column, second: Column) -> Column:
     """Gold array of the frame with the largest second not above ``second``; null if none."""
     sorted_frames = F.array_sort(frames, lambda a, b: F.when(a["second"] < b["second"], -1)
                                  .when(a["second"] > b["second"], 1).otherwise(0))
-    return F.element_at(F.filter(sorted_frames, lambda f: f["second"] <= second), -1)["gold"]
+    return F.try_element_at(F.filter(sorted_frames, lambda f: f["second"] <= second), F.lit(-1))["gold"]
 
 
 def _gold_samples(matches: DataFrame, step_s: int) -> DataFrame:
@@ -239,19 +239,18 @@ def _gold_samples(matches: DataFrame, step_s: int) -> DataFrame:
     rows = rows.filter(F.col("duration_s").isNotNull() & (F.col("duration_s") >= 0))
     return rows.select("match_id", "frames", F.explode("samples").alias("second")).select(
         "match_id", "second",
-        F.element_at(F.filter("frames", lambda f: f["second"] <= F.col("second")), -1)["gold"]
+        F.try_element_at(F.filter("frames", lambda f: f["second"] <= F.col("second")), F.lit(-1))["gold"]
         .alias("gold"))
 
 
 def player_gold(matches: DataFrame, step_s: int = 60) -> DataFrame:
-    """Gold of every slot 1-10 at seconds 0, step_s, ... up to the match duration."""
+    """Gold of every slot 1-10 at seconds 0, step_s, ... up to the match duration; null where
+    no frame precedes the second or the frame lacks that slot."""
     samples = _gold_samples(matches, step_s)
-    return samples.select("match_id", "second", F.posexplode(
-        F.when(F.col("gold").isNotNull(), F.col("gold"))
-        .otherwise(F.array_repeat(F.lit(None).cast("int"), 10))).alias("i", "g")
-    ).filter(F.col("i") < 10).select(
-        "match_id", (F.col("i") + 1).cast("int").alias("slot"), F.col("second").cast("int"),
-        F.col("g").cast("bigint").alias("gold"))
+    return samples.select("match_id", "second", "gold",
+                          F.explode(F.sequence(F.lit(1), F.lit(10))).alias("slot")).select(
+        "match_id", F.col("slot").cast("int"), F.col("second").cast("int"),
+        F.try_element_at(F.col("gold"), F.col("slot")).cast("bigint").alias("gold"))
 
 
 def team_gold(matches: DataFrame, step_s: int = 60) -> DataFrame:
@@ -302,8 +301,8 @@ def stats_gold_records(matches: DataFrame, step_s: int = 60) -> DataFrame:
                           .when(a["second"] > b["second"], 1).otherwise(0))
     samples = F.sequence(F.lit(0), F.greatest(F.col("summary.duration_s"), F.lit(0)), F.lit(step_s))
     rows = matches.filter(F.col("summary.duration_s").isNotNull()).select(
-        "match_id", F.transform(samples, lambda t: F.element_at(
-            F.filter(frames, lambda f: f["second"] <= t), -1)["gold"]).alias("g"))
+        "match_id", F.transform(samples, lambda t: F.try_element_at(
+            F.filter(frames, lambda f: f["second"] <= t), F.lit(-1))["gold"]).alias("g"))
 
     def slot_curve(slot: Column) -> Column:
         return F.transform(F.col("g"), lambda g: F.try_element_at(g, slot).cast("double"))

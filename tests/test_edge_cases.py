@@ -85,3 +85,23 @@ def test_no_deaths_and_zero_scores(spark):
     kda = {(r.puuid, r.period): r.kda for r in player_global(no_deaths).collect()}
     # kills + assists over max(deaths = 0, 1): July's match has 1 + 1, August's 3 + 1.
     assert kda[("p0", "2024-07")] == 2.0 and kda[("p0", "2024-08")] == 4.0
+
+
+def test_gold_curves_with_short_and_missing_frames(spark):
+    from pentaplex.functions.json import TIMELINE_SCHEMA
+    from pentaplex.operators.match_stats import player_gold, team_gold
+
+    # Made-up timeline: no frame at 0 s, a frame with only eight slots, a repeated frame.
+    timeline = ('{"frames": [{"second": 60, "gold": [1,2,3,4,5,6,7,8]},'
+                ' {"second": 120, "gold": [1,1,1,1,1,2,2,2,2,2]},'
+                ' {"second": 120, "gold": [1,1,1,1,1,2,2,2,2,2]}]}')
+    matches = made_up_matches(spark).limit(1).withColumn(
+        "timeline", F.from_json(F.lit(timeline), TIMELINE_SCHEMA)).withColumn(
+        "summary", F.col("summary").withField("duration_s", F.lit(150)))
+    rows = {(r.slot, r.second): r.gold for r in player_gold(matches, 60).collect()}
+    assert len(rows) == 30
+    assert rows[(1, 0)] is None and rows[(8, 60)] == 8 and rows[(9, 60)] is None
+    assert rows[(10, 120)] == 2
+    teams = {(r.team, r.second): r.gold for r in team_gold(matches, 60).collect()}
+    assert teams == {(100, 0): None, (200, 0): None, (100, 60): 15, (200, 60): None,
+                     (100, 120): 5, (200, 120): 10}
