@@ -41,8 +41,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is made and registered as the
-    checkpoint directory, so that lineage cuts and job outputs still have a home.
+    A local session (master ``local[...]``) that names none gets a fresh folder registered as
+    its checkpoint directory. Any other session must name a shared folder: a machine-local
+    folder would not survive the loss of the executor that wrote it.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -50,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     made = tempfile.mkdtemp(prefix="pentaplex-")
     spark.sparkContext.setCheckpointDir(made)
     return spark.sparkContext.getCheckpointDir() or made

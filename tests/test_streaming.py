@@ -198,3 +198,4 @@ def test_plan_requests_stream(spark, data_root, tmp_path):
     events = spark.read.parquet(os.path.join(out, "status_events"))
     assert events.count() == duckdb.connect().execute(
         f"select count(*) from '{data_dir}/download_requests.parquet'").fetchone()[0]
+
