@@ -115,9 +115,10 @@ def top_items(matches: DataFrame, k: int = 6) -> DataFrame:
     items = rows.select(*GROUP, F.explode_outer(
         F.array_distinct(F.filter("items", lambda i: (i != 0) & i.isNotNull()))).alias("item"))
     counts = items.groupBy(*GROUP, "item").agg(F.count("*").alias("n"))
-    rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("n"), F.asc("item")))
-    ranked = counts.withColumn("rank", F.when(F.col("item").isNotNull(), rank))
-    kept = ranked.filter(F.col("item").isNull() | (F.col("rank") <= k))
+    # The placeholder row of participants without items ranks last, so a group with no items
+    # still yields a row while the filter stays a plain rank limit (a partial top-k per task).
+    order = Window.partitionBy(*GROUP).orderBy(F.col("item").isNull(), F.desc("n"), F.asc("item"))
+    kept = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     listed = F.transform(
         F.array_sort(F.collect_list(F.when(F.col("item").isNotNull(),
                                            F.struct("rank", "item")))),
