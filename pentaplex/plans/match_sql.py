@@ -177,3 +177,62 @@ FROM grp g LEFT JOIN counted c
  AND c.position IS NOT DISTINCT FROM g.position AND c.rnk <= 6
 GROUP BY g.puuid, g.period, g.champion_id, g.position
 """
+
+PEEK_TOPIC_SQL = """
+SELECT seq, any_value(match_id) AS match_id, any_value(data_type) AS data_type,
+       CAST(length(any_value(data)) AS INTEGER) AS data_chars
+FROM deliveries GROUP BY seq ORDER BY seq LIMIT 10
+"""
+
+REDUCE_SUMMARY_SQL = MATCHES_CTE + """,
+docs AS (
+  SELECT seq, match_id, json_transform(data, '{"started_s":"BIGINT","duration_s":"INTEGER",
+    "queue_id":"INTEGER","winning_team":"INTEGER","participants":[{"slot":"INTEGER","puuid":"VARCHAR",
+    "team":"INTEGER","position":"VARCHAR","champion_id":"INTEGER","kills":"INTEGER","deaths":"INTEGER",
+    "assists":"INTEGER","gold_earned":"INTEGER","gold_spent":"INTEGER","dead_s":"INTEGER",
+    "items":["INTEGER"]}]}') AS s
+  FROM valid WHERE data_type = 'POSTMATCH'
+),
+rows AS (SELECT seq, match_id, s, unnest(s.participants) AS p FROM docs)
+SELECT seq, match_id, s.started_s AS started_s, s.duration_s AS duration_s, s.queue_id AS queue_id,
+       s.winning_team AS winning_team, p.slot AS slot, p.puuid AS puuid, p.team AS team,
+       p.position AS position, p.champion_id AS champion_id, p.kills AS kills, p.deaths AS deaths,
+       p.assists AS assists, p.gold_earned AS gold_earned, p.gold_spent AS gold_spent,
+       p.dead_s AS dead_s, p.items AS items
+FROM rows
+"""
+
+REDUCE_TIMELINE_SQL = MATCHES_CTE + """,
+docs AS (
+  SELECT seq, match_id,
+         json_transform(data, '{"frames":[{"second":"INTEGER","gold":["INTEGER"]}]}').frames AS frames
+  FROM valid WHERE data_type = 'BYTIME'
+)
+SELECT seq, match_id, CAST(i - 1 AS INTEGER) AS frame, frames[i].second AS second, frames[i].gold AS gold
+FROM docs, range(1, len(frames) + 1) r(i)
+"""
+
+STATS_PLAYER_RECORDS_SQL = MATCHES_CTE + """
+SELECT puuid, month AS period, 'Global' AS kind, CAST(NULL AS INTEGER) AS champion_id,
+       CAST(NULL AS VARCHAR) AS position, count(*) AS matches_played,
+       count(*) FILTER (WHERE win) / count(*) AS winrate
+FROM scored GROUP BY puuid, month
+UNION ALL
+SELECT puuid, month, 'SpiderGraph', p.champion_id, p.position, count(*),
+       count(*) FILTER (WHERE win) / count(*)
+FROM scored GROUP BY puuid, month, p.champion_id, p.position
+"""
+
+STATS_MATCH_RECORDS_SQL = MATCHES_CTE + """,
+sides AS (
+  SELECT match_id, team, min(team_id) AS team_id FROM (
+    SELECT sc.match_id, sc.team, r.team_id FROM scored sc JOIN rosters r ON r.puuid = sc.puuid
+    GROUP BY sc.match_id, sc.team, r.team_id HAVING count(DISTINCT sc.puuid) >= 3)
+  GROUP BY match_id, team
+)
+SELECT m.match_id, k.kind,
+       (SELECT team_id FROM sides WHERE sides.match_id = m.match_id AND sides.team = 100) AS team100_id,
+       (SELECT team_id FROM sides WHERE sides.match_id = m.match_id AND sides.team = 200) AS team200_id,
+       m.s.winning_team AS winning_team
+FROM matches m, (VALUES ('Summary'), ('Contribution')) k(kind)
+"""

@@ -17,6 +17,11 @@ CASES = [
     ("player_global", match_sql.PLAYER_GLOBAL_SQL),
     ("period_rollup", match_sql.PERIOD_ROLLUP_SQL),
     ("top_items", match_sql.TOP_ITEMS_SQL),
+    ("peek_topic", match_sql.PEEK_TOPIC_SQL),
+    ("reduce_summary", match_sql.REDUCE_SUMMARY_SQL),
+    ("reduce_timeline", match_sql.REDUCE_TIMELINE_SQL),
+    ("stats_player_records", match_sql.STATS_PLAYER_RECORDS_SQL),
+    ("stats_match_records", match_sql.STATS_MATCH_RECORDS_SQL),
 ]
 
 
