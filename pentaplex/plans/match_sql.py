@@ -236,3 +236,29 @@ SELECT m.match_id, k.kind,
        m.s.winning_team AS winning_team
 FROM matches m, (VALUES ('Summary'), ('Contribution')) k(kind)
 """
+
+ENRICH_MATCH_SQL = MATCHES_CTE + """,
+pair_docs AS (
+  SELECT p.match_id, p.pair_seq,
+         json_transform(s.data, '{"duration_s":"INTEGER","participants":[{"slot":"INTEGER",
+           "kills":"INTEGER","deaths":"INTEGER","assists":"INTEGER","damage":"INTEGER",
+           "building_damage":"INTEGER","elite_damage":"INTEGER","dead_s":"INTEGER",
+           "gold_earned":"INTEGER","gold_spent":"INTEGER"}]}') AS sm,
+         json_transform(t.data, '{"frames":[{"second":"INTEGER","gold":["INTEGER"]}]}').frames AS frames
+  FROM pairs p JOIN valid s ON s.seq = p.summary_seq JOIN valid t ON t.seq = p.timeline_seq
+),
+rows AS (
+  SELECT match_id, pair_seq, sm.duration_s AS duration_s,
+         list_sort(list_filter(frames, lambda f: f.second <= 600))[-1].gold AS gold_600s,
+         unnest(sm.participants) AS p
+  FROM pair_docs
+)
+SELECT pair_seq, match_id, p.slot AS slot,
+       (p.kills + p.assists) / greatest(p.deaths, 1) AS kda,
+       1 - CASE WHEN duration_s <> 0 THEN p.dead_s / duration_s END AS living_share,
+       CASE WHEN p.gold_earned <> 0 THEN p.gold_spent / p.gold_earned END AS gold_usage,
+       CAST(1000 * p.kills + 500 * p.assists + p.damage + p.building_damage + p.elite_damage
+            + p.gold_earned AS BIGINT) AS score,
+       gold_600s[p.slot] AS gold_600
+FROM rows
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("reduce_timeline", match_sql.REDUCE_TIMELINE_SQL),
     ("stats_player_records", match_sql.STATS_PLAYER_RECORDS_SQL),
     ("stats_match_records", match_sql.STATS_MATCH_RECORDS_SQL),
+    ("enrich_match", match_sql.ENRICH_MATCH_SQL),
 ]
 
 
