@@ -10,7 +10,7 @@ JSON_SPACE = " \t\n\r"
 
 # A marker appended after a document so that trailing text cannot hide behind a parser that
 # stops at the end of the first value.
-_END_MARK = '"\\u0000end-of-document"'
+_END_MARK = "end-of-document"
 
 # Declared fields of a summary (POSTMATCH) document; everything else is dropped on reduction.
 PARTICIPANT_FIELDS = [
@@ -41,13 +41,15 @@ TIMELINE_SCHEMA = "frames ARRAY<STRUCT<second: INT, gold: ARRAY<INT>>>"
 def is_json_object(text: Column) -> Column:
     """True when ``text`` as a whole is one JSON object, white space allowed around it.
 
-    The text is wrapped as ``[text, mark]``; it is one whole value exactly when that array
-    parses with two elements. Truncated text, trailing text and a second value all fail.
+    The text is wrapped as ``[text, mark]``; it is one whole value exactly when that parses
+    strictly and the mark is its second element. Truncated text, trailing text, a second value, single
+    quotes and raw control characters all fail, as does an object that repeats a key.
     """
     trimmed = F.trim(text, F.lit(JSON_SPACE))
-    wrapped = F.concat(F.lit("["), text, F.lit("," + _END_MARK + "]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    mark = F.try_variant_get(F.try_parse_json(wrapped), "$[1]", "string")
     return F.coalesce(
-        trimmed.startswith("{") & trimmed.endswith("}") & (F.json_array_length(wrapped) == 2),
+        trimmed.startswith("{") & trimmed.endswith("}") & (mark == _END_MARK),
         F.lit(False),
     )
 

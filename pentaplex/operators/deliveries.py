@@ -28,8 +28,8 @@ def rejection_reason(df: DataFrame) -> DataFrame:
 
 def filter_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per distinct seq with the reason it cannot enter pairing (null when it can)."""
-    return (rejection_reason(deliveries.dropDuplicates(["seq"]))
-            .select("seq", "match_id", "data_type", "reason"))
+    return (rejection_reason(deliveries).select("seq", "match_id", "data_type", "reason")
+            .dropDuplicates(["seq"]))
 
 
 def quarantine(deliveries: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def valid_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def parse_payloads(deliveries: DataFrame) -> DataFrame:
     """Per distinct seq with data: whether data is one JSON object, and summary basics."""
-    rows = deliveries.filter(F.col("data").isNotNull()).dropDuplicates(["seq"])
+    rows = deliveries.filter(F.col("data").isNotNull())
     valid = is_json_object(F.col("data"))
     summary = F.when(valid & (F.col("data_type") == SUMMARY),
                      F.from_json("data", "participants ARRAY<STRING>, winning_team INT"))
@@ -65,7 +65,7 @@ def parse_payloads(deliveries: DataFrame) -> DataFrame:
         F.size(summary["participants"]).cast("int").alias("n_participants"),
         summary["winning_team"].alias("winning_team"),
     ).withColumn("n_participants",
-                 F.when(F.col("n_participants") >= 0, F.col("n_participants")))
+                 F.when(F.col("n_participants") >= 0, F.col("n_participants"))).dropDuplicates(["seq"])
 
 
 def summary_documents(valid: DataFrame) -> DataFrame:
@@ -109,6 +109,6 @@ def reduce_timeline(deliveries: DataFrame) -> DataFrame:
 
 def peek_log(deliveries: DataFrame, n: int = 10) -> DataFrame:
     """The n records with the smallest seq (copies count once), with the data length."""
-    return (deliveries.dropDuplicates(["seq"]).orderBy("seq").limit(n)
-            .select("seq", "match_id", "data_type",
-                    F.char_length("data").cast("int").alias("data_chars")))
+    return (deliveries.select("seq", "match_id", "data_type",
+                              F.char_length("data").cast("int").alias("data_chars"))
+            .dropDuplicates(["seq"]).orderBy("seq").limit(n))

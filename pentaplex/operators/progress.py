@@ -23,8 +23,8 @@ def download_progress(requests: DataFrame, history: DataFrame, deliveries: DataF
                       fetch_log: DataFrame) -> DataFrame:
     """Each user's status from their ranked download tasks, deliveries and fetch attempts.
 
-    FAILED, with the reason of the user's last terminal failure, when a fetch ended without
-    success and without a retry; COMPLETED when every task of the user has a delivered
+    A fetch task is judged by its last attempt, transport errors included. FAILED, with the reason
+    of the user's last failed task, when that attempt had no success and gets no retry; COMPLETED when every task of the user has a delivered
     document; else PROCESSING. Columns: user_id, tasks, delivered, status, failure_reason.
     """
     players = requests.filter(F.col("puuid").isNotNull()).select("user_id", "puuid").dropDuplicates()
@@ -39,9 +39,12 @@ def download_progress(requests: DataFrame, history: DataFrame, deliveries: DataF
                 .agg(F.count("*").alias("tasks"), F.count("_landed").alias("delivered")))
     attempts = classify_attempts(fetch_log)
     status = F.col("http_status")
-    ok = status.between(200, 299)
+    ok = F.coalesce(status.between(200, 299), F.lit(False))
     retryable = status.isNull() | status.isin(408, 429) | status.between(500, 599)
-    terminal = attempts.filter(~ok & ~F.col("retry")).withColumn(
+    last = attempts.groupBy("user_id", "task_id").agg(F.max_by(
+        F.struct("attempt", "retry", "http_status", "error"), "attempt").alias("last")).select(
+        "user_id", "task_id", "last.*")
+    terminal = last.filter(~ok & ~F.col("retry")).withColumn(
         "reason", failure_reason(status, F.col("error"), retryable & (F.col("attempt") >= 3)))
     failures = terminal.groupBy("user_id").agg(
         F.max_by("reason", F.struct("attempt", "task_id")).alias("failure_reason"))

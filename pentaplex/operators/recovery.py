@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from pentaplex.functions.json import is_json_object
 
-# Latin-1 text: every character maps to one byte.
-_LATIN1 = r"\A[\x{00}-\x{FF}]*\z"
+# Latin-1 text: every character maps to one byte. Repeats here are possessive: without a way back,
+# the pattern needs no stack, however long the document.
+_LATIN1 = r"\A[\x{00}-\x{FF}]*+\z"
 # Well-formed little-endian UTF-16 code units as Latin-1 characters (lo, hi).
 _UTF16LE = (r"\A(?:[\x{00}-\x{FF}][\x{00}-\x{D7}\x{E0}-\x{FF}]"
-            r"|[\x{00}-\x{FF}][\x{D8}-\x{DB}][\x{00}-\x{FF}][\x{DC}-\x{DF}])*\z")
+            r"|[\x{00}-\x{FF}][\x{D8}-\x{DB}][\x{00}-\x{FF}][\x{DC}-\x{DF}])*+\z")
 # Well-formed big-endian UTF-16 code units (hi, lo).
 _UTF16BE = (r"\A(?:[\x{00}-\x{D7}\x{E0}-\x{FF}][\x{00}-\x{FF}]"
-            r"|[\x{D8}-\x{DB}][\x{00}-\x{FF}][\x{DC}-\x{DF}][\x{00}-\x{FF}])*\z")
+            r"|[\x{D8}-\x{DB}][\x{00}-\x{FF}][\x{DC}-\x{DF}][\x{00}-\x{FF}])*+\z")
 _LE_MARK = "\u00ff\u00fe"
 _BE_MARK = "\u00fe\u00ff"
 # Unicode white space plus the separators Python's str.strip also removes.
@@ -39,7 +40,7 @@ def repaired_text(line: Column) -> Column:
 def decodable_utf16(latin1: Column) -> Column:
     """True when Latin-1 characters spell well-formed UTF-16 bytes (mark optional)."""
     be = latin1.startswith(_BE_MARK)
-    body = F.when(latin1.startswith(_LE_MARK) | be, F.substring(latin1, 3, 1 << 30)).otherwise(latin1)
+    body = F.when(latin1.startswith(_LE_MARK) | be, F.substr(latin1, F.lit(3))).otherwise(latin1)
     units_ok = F.when(be, body.rlike(_UTF16BE)).otherwise(body.rlike(_UTF16LE))
     return F.coalesce(latin1.rlike(_LATIN1) & units_ok, F.lit(False))
 
@@ -47,7 +48,7 @@ def decodable_utf16(latin1: Column) -> Column:
 def decode_utf16_latin1(latin1: Column) -> Column:
     """Text of UTF-16 bytes that were written as Latin-1 characters; null when undecodable."""
     be = latin1.startswith(_BE_MARK)
-    body = F.when(latin1.startswith(_LE_MARK) | be, F.substring(latin1, 3, 1 << 30)).otherwise(latin1)
+    body = F.when(latin1.startswith(_LE_MARK) | be, F.substr(latin1, F.lit(3))).otherwise(latin1)
     raw = F.encode(body, "ISO-8859-1")
     return F.when(decodable_utf16(latin1),
                   F.when(be, F.decode(raw, "UTF-16BE")).otherwise(F.decode(raw, "UTF-16LE")))
@@ -93,14 +94,20 @@ def decode_archive(lines: DataFrame) -> DataFrame:
 
 def split_mixed_dump(lines: DataFrame) -> DataFrame:
     """kind of every line: game (a JSON object with a data key), archive (decodable
-    POSTMATCH and BYTIME strings) or invalid; match_id from any JSON object."""
+    POSTMATCH and BYTIME strings) or invalid; match_id from any JSON object.
+
+    ``text`` is the line itself, with invalid UTF-8 repaired. An archive line's restored documents
+    are in ``postmatch`` and ``bytime``."""
     rows = _archive_fields(_objects(lines))
     archive = (F.col("postmatch_l1").isNotNull() & F.col("bytime_l1").isNotNull()
                & decodable_utf16(F.col("postmatch_l1")) & decodable_utf16(F.col("bytime_l1")))
     kind = (F.when(~F.col("is_object"), "invalid").when(F.col("has_data"), "game")
             .when(archive, "archive").otherwise("invalid"))
-    return rows.select("file_name", "line_no", kind.alias("kind"),
-                       F.col("match_id_any").alias("match_id"))
+    restored = {name: F.when(F.col("kind") == "archive", decode_utf16_latin1(F.col(f"{name}_l1")))
+                for name in ("postmatch", "bytime")}
+    return rows.withColumn("kind", kind).select(
+        "file_name", "line_no", "kind", F.col("match_id_any").alias("match_id"),
+        repaired_text(F.col("line")).alias("text"), *[c.alias(n) for n, c in restored.items()])
 
 
 def split_raw_lines(lines: DataFrame) -> DataFrame:

@@ -86,9 +86,13 @@ def admit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return aq.admit_requests(_requests(spark, data_dir), read_table(spark, data_dir, "status_log"))
 
 
-def attach_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aq.attach_documents(_ranked_tasks(spark, data_dir),
-                               read_table(spark, data_dir, "deliveries"))
+def attach_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every task with its landed document; tasks without one are also written to ``missing``."""
+    out_dir = out_dir or run_dir(spark, "attach_documents")
+    tasks = aq.attach_documents(_ranked_tasks(spark, data_dir), read_table(spark, data_dir, "deliveries"))
+    tasks.filter("not found").select("puuid", "match_id", "data_type").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "missing"))
+    return tasks
 
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ work is all in ``pentaplex.operators``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pentaplex.operators import deliveries as dl
 from pentaplex.operators import match_stats as ms
 from pentaplex.operators import player_stats as ps
+from pentaplex.operators.pairing import pair_documents as pairs_of
 from pentaplex.operators.pairing import unpaired_documents as held_rows
 from pentaplex.session import run_dir
 from pentaplex.sources.tables import read_table
@@ -22,6 +25,13 @@ def _docs(spark: SparkSession, data_dir: str) -> ms.MatchDocuments:
                              run_dir(spark, "match_documents"))
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What pairing needs of the valid deliveries, stored once; their documents stay behind."""
+    path = os.path.join(run_dir(spark, "arrivals"), "valid")
+    dl.valid_deliveries(read_table(spark, data_dir, "deliveries")).drop("data").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def filter_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.filter_deliveries(read_table(spark, data_dir, "deliveries"))
 
@@ -39,11 +49,11 @@ def reduce_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _docs(spark, data_dir).pairs
+    return pairs_of(_arrivals(spark, data_dir))
 
 
 def unpaired_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return held_rows(_docs(spark, data_dir).reduced)
+    return held_rows(_arrivals(spark, data_dir))
 
 
 def enrich_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def decode_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_mixed_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sorts dump lines and writes game, archive and invalid outputs apart."""
+    """Sorts dump lines and writes game, archive and invalid records apart, with their texts."""
     out_dir = out_dir or run_dir(spark, "split_mixed_dump")
     kinds = rc.split_mixed_dump(_lines(spark, data_dir))
     kinds.write.mode("overwrite").partitionBy("kind").parquet(os.path.join(out_dir, "lines"))

@@ -182,7 +182,7 @@ def decode_requests(messages: DataFrame, registry: DataFrame) -> DataFrame:
         "_sid", F.when(F.octet_length("value") >= 5,
                        F.conv(F.hex(F.substring("value", 2, 4)), 16, 10).cast("bigint")))
     framed = framed.join(ids, "_sid", "left")
-    body = F.when(F.col("_known").isNotNull(), F.substring(F.col("value"), 6, 1 << 30))
+    body = F.when(F.col("_known").isNotNull(), F.substr(F.col("value"), F.lit(6)))
     rows = framed.withColumn("_b", body).withColumn("_p", parse_request_body(F.col("_b")))
 
     def text(start: str, length: str) -> Column:

@@ -10,14 +10,11 @@ same ``out_dir`` it resumes from its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pentaplex.functions.domain import DATA_TYPES, month_label
 from pentaplex.functions.json import parse_summary, parse_timeline
@@ -26,7 +23,8 @@ from pentaplex.operators import deliveries as dl
 from pentaplex.operators import metrics as mt
 from pentaplex.operators import outputs as out
 from pentaplex.operators.match_stats import participants, player_match_stats
-from pentaplex.streaming.pairing import PAIR_SCHEMA, pair_stream
+from pentaplex.operators.player_stats import kda
+from pentaplex.streaming.pairing import pair_stream
 
 
 def run(stream: DataFrame, out_dir: str, name: str, sink: str | None = None,
@@ -66,6 +64,13 @@ def write_rejects(tagged: DataFrame, out_dir: str) -> None:
         sink=os.path.join(out_dir, "rejects"))
 
 
+def keep_late(pairs: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """A batch's pairs; documents that came too late to be paired go to ``late``."""
+    pairs.filter("reason is not null").write.mode("overwrite").parquet(
+        batch_path(os.path.join(out_dir, "late"), batch_id))
+    return pairs.filter("reason is null").drop("reason")
+
+
 def _valid(tagged: DataFrame, payload) -> DataFrame:
     return (tagged.filter(F.col("reason").isNull())
             .select("match_id", "seq", "data_type", payload.alias("payload")))
@@ -79,14 +84,17 @@ def reduced_payload():
 
 def pair_documents_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
                           ttl_ms: int | None = None) -> DataFrame:
-    """Pairs as deliveries stream in; rejects quarantined. Returns the pairs written so far."""
+    """Pairs as deliveries stream in; rejects quarantined. Returns the pairs written so far.
+
+    Documents that came too late to be paired are in the ``pairs`` table with the reason ``late``.
+    """
     tagged = tagged_deliveries(stream)
     write_rejects(tagged, out_dir)
     pairs = pair_stream(_valid(tagged, F.lit(None).cast("string")), ttl_ms)
     sink = os.path.join(out_dir, "pairs")
     run(pairs.drop("summary", "timeline"), out_dir, "pairs", sink=sink)
-    return spark.read.schema("match_id string, pair_seq bigint, summary_seq bigint, "
-                             "timeline_seq bigint").parquet(sink)
+    return spark.read.schema("match_id string, pair_seq bigint, summary_seq bigint, timeline_seq bigint, "
+                             "reason string").parquet(sink).filter("reason is null").drop("reason")
 
 
 def _matches_of(pairs: DataFrame) -> DataFrame:
@@ -106,7 +114,7 @@ def process_matches_stream(spark: SparkSession, stream: DataFrame, out_dir: str)
     records_root = os.path.join(out_dir, "records")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        matches = _matches_of(batch).persist()
+        matches = _matches_of(keep_late(batch, out_dir, batch_id)).persist()
         out.archive_records(matches).write.mode("overwrite").parquet(
             batch_path(archive_root, batch_id))
         newest = (matches.groupBy("match_id").agg(
@@ -152,10 +160,11 @@ def hourly_pair_files(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
         if _committed_batch(spark, root, batch_id):
             return
         head = F.regexp_replace(F.to_json(F.struct(F.col("match_id").alias("matchId"))), r"\}$", "")
-        line = F.concat(head, F.lit(',"POSTMATCH":'), F.col("summary"), F.lit(',"BYTIME":'),
-                        F.col("timeline"), F.lit("}"))
+        # In valid JSON, line breaks stand only between tokens.
+        summary, timeline = (F.translate(c, "\r\n", "  ") for c in ("summary", "timeline"))
+        line = F.concat(head, F.lit(',"POSTMATCH":'), summary, F.lit(',"BYTIME":'), timeline, F.lit("}"))
         folder = os.path.join(root, _hour_folder(), f"batch-{batch_id:010d}")
-        batch.select(line.alias("value")).write.mode("overwrite").text(folder)
+        keep_late(batch, out_dir, batch_id).select(line.alias("value")).write.mode("overwrite").text(folder)
 
     run(pairs, out_dir, "hourly", batch=per_batch)
     lines = spark.read.text(os.path.join(root, "*", "batch-*"))
@@ -205,54 +214,33 @@ def monthly_average_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
     return best.select("r.*")
 
 
-PLAYER_STATE = "matches string"
-PLAYER_OUT = "puuid string, month string, matches bigint, wins bigint, kda double"
-
-
-def _player_month_function():
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        puuid, month = key
-        known = json.loads(state.get[0]) if state.exists else {}
-        for b in batches:
-            for mid, pair_seq, win, kills, deaths, assists in b[
-                    ["match_id", "pair_seq", "win", "kills", "deaths", "assists"]].itertuples(index=False):
-                old = known.get(mid)
-                if old is None or int(pair_seq) > old[0]:
-                    known[mid] = [int(pair_seq), bool(win), int(kills or 0), int(deaths or 0),
-                                  int(assists or 0)]
-        state.update((json.dumps(known),))
-        vals = list(known.values())
-        kills = sum(v[2] for v in vals)
-        deaths = sum(v[3] for v in vals)
-        assists = sum(v[4] for v in vals)
-        yield pd.DataFrame([(puuid, month, len(vals), sum(1 for v in vals if v[1]),
-                             (kills + assists) / max(deaths, 1))],
-                           columns=["puuid", "month", "matches", "wins", "kda"])
-
-    return update
-
-
 def player_stats_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
-    """Monthly KDA and win rate per player, updated as pairs arrive; a re-paired match replaces
-    its earlier contribution. Only the (player, month) groups a batch touches are recomputed
-    and upserted. Returns the current serving rows."""
-    tagged = tagged_deliveries(stream)
-    pairs = pair_stream(_valid(tagged, reduced_payload()))
-    pairs_sink = os.path.join(out_dir, "pairs")
-    run(pairs, out_dir, "pairs", sink=pairs_sink)
-    paired = spark.readStream.schema(PAIR_SCHEMA).parquet(pairs_sink)
-    rows = participants(_matches_of(paired)).select(
-        "puuid", "month", "match_id", "pair_seq", "win", "kills", "deaths", "assists")
-    stats = rows.groupBy("puuid", "month").applyInPandasWithState(
-        _player_month_function(), PLAYER_OUT, PLAYER_STATE, "update", GroupStateTimeout.NoTimeout)
-    root = os.path.join(out_dir, "serving")
+    """Monthly KDA and win rate per player, updated as pairs arrive. Returns the current rows.
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    Each batch adds its matches' player rows to ``contributions``. A match counts by its latest pair,
+    so a player whom a newer summary no longer names loses it. Only the players and months of matches
+    in the batch are computed again; one left without matches gets a row with 0, which hides it.
+    """
+    pairs = pair_stream(_valid(tagged_deliveries(stream), reduced_payload()))
+    contributions, root = os.path.join(out_dir, "contributions"), os.path.join(out_dir, "serving")
+    group = ["puuid", "month"]
 
-    run(stats, out_dir, "player_stats", batch=per_batch, mode="update")
-    return latest_per_key(spark, root, ["puuid", "month"]).select(
-        "puuid", "month", "matches", "wins", "kda")
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        participants(_matches_of(keep_late(batch, out_dir, batch_id))).select(
+            *group, "match_id", "pair_seq", "win", "kills", "deaths", "assists").write.mode(
+            "overwrite").parquet(batch_path(contributions, batch_id))
+        rows = spark.read.parquet(contributions).filter(F.col("batch") <= batch_id)
+        changed = rows.filter(F.col("batch") == batch_id).select("match_id").distinct()
+        touched = rows.join(changed, "match_id", "left_semi").select(*group).distinct()
+        newest = rows.groupBy("match_id").agg(F.max("pair_seq").alias("pair_seq"))
+        current = rows.join(touched, group, "left_semi").join(newest, ["match_id", "pair_seq"], "left_semi")
+        stats = current.groupBy(*group).agg(F.count("*").alias("matches"), F.count_if("win").alias("wins"),
+                                            kda(F.col("kills"), F.col("deaths"), F.col("assists")).alias("kda"))
+        touched.join(stats, group, "left").na.fill(0, ["matches", "wins"]).write.mode("overwrite").parquet(
+            batch_path(root, batch_id))
+
+    run(pairs, out_dir, "player_stats", batch=per_batch)
+    return latest_per_key(spark, root, group).filter("matches > 0").select(*group, "matches", "wins", "kda")
 
 
 def plan_requests_stream(spark: SparkSession, stream: DataFrame, accounts: DataFrame,
@@ -285,7 +273,7 @@ def publish_stats(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataF
     json_root = os.path.join(out_dir, "stats_jsonl")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        stats = player_match_stats(_matches_of(batch)).persist()
+        stats = player_match_stats(_matches_of(keep_late(batch, out_dir, batch_id))).persist()
         stats.write.mode("overwrite").parquet(batch_path(table_root, batch_id))
         stats.write.mode("overwrite").option("ignoreNullFields", "false").json(
             batch_path(json_root, batch_id))

@@ -1,9 +1,10 @@
 """Streaming pair-and-clear: keyed two-slot state per match, kept across micro-batches.
 
 State per match is the one document still waiting for its partner (after every arrival at
-most one slot is full) and the highest seq applied, so copies of a row that arrive again in a
-later batch are ignored. The stream must deliver each match's rows in seq order across
-batches, as a log read in offset order does; inside a batch the rows are sorted by seq.
+most one slot is full) and the seqs applied so far, so copies of a row that arrive again in a
+later batch are ignored. Inside a batch the rows are sorted by seq. A row that arrives in a later
+batch than a higher seq of its match comes too late to be paired in order; it is passed on with the
+reason ``late`` instead of being dropped.
 Only narrow columns and, when asked, a reduced payload enter the state.
 """
 
@@ -18,9 +19,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pentaplex.functions.domain import SUMMARY, TIMELINE
 
 PAIR_SCHEMA = ("match_id string, pair_seq bigint, summary_seq bigint, timeline_seq bigint, "
-               "summary string, timeline string")
-STATE_SCHEMA = "held_type string, held_seq bigint, held_payload string, last_seq bigint"
-_COLUMNS = ["match_id", "pair_seq", "summary_seq", "timeline_seq", "summary", "timeline"]
+               "summary string, timeline string, reason string")
+STATE_SCHEMA = "held_type string, held_seq bigint, held_payload string, applied array<bigint>"
+_COLUMNS = ["match_id", "pair_seq", "summary_seq", "timeline_seq", "summary", "timeline", "reason"]
 
 
 def _pair_function(ttl_ms: int | None):
@@ -29,9 +30,12 @@ def _pair_function(ttl_ms: int | None):
             state.remove()
             return
         (match_id,) = key
-        held_type = held_seq = held_payload = last_seq = None
+        held_type = held_seq = held_payload = None
+        applied: set[int] = set()
         if state.exists:
-            held_type, held_seq, held_payload, last_seq = state.get
+            held_type, held_seq, held_payload, seqs = state.get
+            applied = set(map(int, seqs))
+        newest = max(applied, default=None)
         parts = [b[["seq", "data_type", "payload"]] for b in batches if len(b)]
         if not parts:
             return
@@ -42,17 +46,21 @@ def _pair_function(ttl_ms: int | None):
         out = []
         for seq, data_type, payload in rows.itertuples(index=False):
             seq = int(seq)
-            if last_seq is not None and seq <= last_seq:
+            if seq in applied:
+                continue
+            applied.add(seq)
+            if newest is not None and seq < newest:
+                held = (seq, None, payload, None) if data_type == SUMMARY else (None, seq, None, payload)
+                out.append((match_id, seq, *held, "late"))
                 continue
-            last_seq = seq
             slots[data_type] = (seq, payload)
             if len(slots) == 2:
                 s, t = slots[SUMMARY], slots[TIMELINE]
-                out.append((match_id, seq, s[0], t[0], s[1], t[1]))
+                out.append((match_id, seq, s[0], t[0], s[1], t[1], None))
                 slots = {}
         held = next(iter(slots.items()), None)
         state.update((held[0] if held else None, held[1][0] if held else None,
-                      held[1][1] if held else None, last_seq))
+                      held[1][1] if held else None, sorted(applied)))
         if ttl_ms is not None:
             state.setTimeoutDuration(ttl_ms)
         if out:
@@ -65,7 +73,8 @@ def pair_stream(valid: DataFrame, ttl_ms: int | None = None) -> DataFrame:
     """Pairs of a stream of valid arrivals (match_id, seq, data_type, payload).
 
     Output: match_id, pair_seq, summary_seq, timeline_seq and the two payloads. Each pair is
-    emitted once, in append mode. With ``ttl_ms`` a half-complete match is dropped after that
+    emitted once, in append mode. Rows with a ``reason`` are no pairs but single documents that came
+    too late; ``pair_seq`` is then their own seq. With ``ttl_ms`` a half-complete match is dropped after that
     long without arrivals (processing time); by default halves wait forever.
     """
     timeout = GroupStateTimeout.ProcessingTimeTimeout if ttl_ms else GroupStateTimeout.NoTimeout

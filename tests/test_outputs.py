@@ -72,8 +72,8 @@ def test_processing_job_reruns_without_duplicates(spark, data_root, tmp_path):
 
 def test_write_archive_is_idempotent(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.01"
-    a = sorted(tuple(r) for r in pq.write_archive_query(spark, data_dir, str(tmp_path)).collect())
-    b = sorted(tuple(r) for r in pq.write_archive_query(spark, data_dir, str(tmp_path)).collect())
+    a = sorted(tuple(r) for r in pq.write_archive(spark, data_dir, str(tmp_path)).collect())
+    b = sorted(tuple(r) for r in pq.write_archive(spark, data_dir, str(tmp_path)).collect())
     assert a == b
     assert all(r[2] == r[0].split("_")[0] for r in a)
 
