@@ -13,10 +13,10 @@ joined per size band, and a set enters each band in which a partner may lie.
 them. A set with more empty words than that also enters a second sketch with another deal, and so on;
 two sets that agree in empty words alone are both in that second sketch.
 
-**Hot words.** Words that few classes share give pairs at once. In a larger group, shingles that no
-other class of such groups has are counted first: they can't be common to any pair, which rules out
-most of a family of loosely related texts. The rest are compared with the most central member, and
-only pairs that this member doesn't link already are looked at one by one.
+**Hot words.** Words that few classes share give pairs at once. The classes of larger groups, such as
+families of loosely related texts, are joined on their rarest shingles instead: similar sets share
+one even of those. In each of these groups all are compared with the most typical member, and only
+pairs that this member doesn't link already are looked at one by one.
 
 Every pair is verified on whole sets, so the result is exact up to collisions of 64-bit hashes.
 """
@@ -204,48 +204,60 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, id_c
     sets = written(spark, map_texts(texts, {"text": "text"}, "node bigint, n bigint, shingles binary", build)
                    .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
 
-    small = shared.filter(F.col("size") <= SMALL_GROUP).groupBy("key").agg(
-        F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
-    pairs = small.select("nodes", F.posexplode("nodes").alias("i", "a")).select(
-        "a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL_GROUP)).alias("b"))
-    links = written(spark, _verified(pairs, sets, percent), "links")
-
-    large = shared.filter(F.col("size") > SMALL_GROUP).select("key", "node")
-    if large.isEmpty():
-        return links
-    members = sets.join(large.select("node").distinct(), "node")
-    own = _own_shingles(members)
-    # A partner shares none of a class's own shingles, so similarity is at most (n - own) / n.
-    hot = written(spark, large.join(members.select("node", "n").join(own, "node", "left").na.fill(0, ["own"])
-                                    .filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "node")
-                  .withColumn("hub", F.min(F.struct("own", "node")).over(Window.partitionBy("key")).node), "hot-words")
-    to_hub = written(spark, _verified(hot.filter("node != hub").select(
-        F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent), "hub-links")
-    marked = written(spark, hot.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"),
-                                                   F.lit(True).alias("linked")), ["node", "hub"], "left")
-                     .withColumn("linked", F.col("linked").isNotNull() | (F.col("node") == F.col("hub"))), "marked-words")
+    hot = written(spark, shared.filter(F.col("size") > SMALL_GROUP).select("node").distinct(), "hot-classes")
+    small = (shared.filter(F.col("size") <= SMALL_GROUP).join(hot.withColumn("hot", F.lit(True)), "node", "left")
+             .select("key", F.struct("node", F.coalesce("hot", F.lit(False)).alias("hot")).alias("member"))
+             .groupBy("key").agg(F.sort_array(F.collect_list("member")).alias("members")).select("members").distinct())
+    pairs = small.select("members", F.posexplode("members").alias("i", "a")).select(
+        "a", F.explode(F.slice("members", F.col("i") + 2, SMALL_GROUP)).alias("b"))
+    links = _verified(pairs.filter("not (a.hot and b.hot)").select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")), sets, percent)
+    return written(spark, links.unionByName(_hot_links(sets.join(hot, "node"), percent)), "links")
+
+
+def _hot_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all of ``members`` which similar pairs among them connect."""
+    spark = members.sparkSession
+    rare = written(spark, _rare_shingles(members, percent), "rare-shingles").withColumn(
+        "hub", F.max(F.struct("common", "node")).over(Window.partitionBy("shingle")).node)
+    to_hub = written(spark, _verified(rare.filter("node != hub").select(
+        F.col("node").alias("a"), F.col("hub").alias("b")), members, percent), "hub-links")
+    marked = written(spark, rare.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"),
+                                                    F.lit(True).alias("linked")), ["node", "hub"], "left")
+                     .withColumn("linked", F.col("linked").isNotNull()), "marked-shingles").filter("node != hub")
     a, b = marked.filter("not linked").alias("a"), marked.alias("b")
+    # No pair shares what only one class has, so that bounds what two sets have in common.
     fit = (100 * F.least(F.col("a.n") - F.col("a.own"), F.col("b.n") - F.col("b.own"))
            >= percent * F.greatest(F.col("a.n") + F.col("b.own"), F.col("b.n") + F.col("a.own")))
-    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node"))
-                  & (F.col("b.node") != F.col("b.hub")) & fit).select(
+    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") != F.col("b.node")) & fit).select(
         F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-    return links.unionByName(to_hub).unionByName(_verified(rest, sets, percent))
+    return to_hub.unionByName(_verified(rest, members, percent))
 
 
-def _own_shingles(members: DataFrame) -> DataFrame:
-    """(node, own): how many shingles of each class no other of ``members`` has."""
+def _rare_shingles(members: DataFrame, percent: int) -> DataFrame:
+    """(shingle, node, n, own, common): the shingles of each class among which any similar class has one.
+
+    Similar sets differ in few shingles, so they share one even of the few that are rarest among
+    ``members``. ``own`` counts the shingles that no other class has, and ``common`` says how widespread
+    a class's shingles are on average.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("n").to_numpy()
             flat = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.int64)
-            yield pa.record_batch([pa.array(flat), pa.array(np.repeat(batch.column("node").to_numpy(), sizes))],
-                                  ["shingle", "node"])
-
-    return (members.select("n", "node", "shingles").mapInArrow(spread, "shingle bigint, node bigint")
-            .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-            .filter("node = last").groupBy("node").agg(F.count("*").alias("own")))
+            yield pa.record_batch([pa.array(flat), *[pa.array(np.repeat(batch.column(c).to_numpy(), sizes))
+                                                     for c in ("node", "n")]], ["shingle", "node", "n"])
+
+    rows = members.select("n", "node", "shingles").mapInArrow(spread, "shingle bigint, node bigint, n bigint")
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("times"))
+    node = Window.partitionBy("node")
+    return (rows.join(counts, "shingle")
+            .withColumns({"own": F.sum((F.col("times") == 1).cast("int")).over(node),
+                          "common": F.avg("times").over(node),
+                          "rank": F.row_number().over(node.orderBy("times", "shingle"))})
+            .filter((F.col("times") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
+            .select("shingle", "node", "n", "own", "common"))
 
 
 def connected(links: DataFrame) -> DataFrame:
