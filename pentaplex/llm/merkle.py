@@ -113,7 +113,9 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     borrowers = successors(sizes.select("k")).join(sizes.select("k", "longest"), "k").select(
         F.col("k").alias("borrower"), F.col("next").alias("k"), F.floor(F.col("longest") / 4).cast("int").alias("most"))
     wanted = borrowers.join(sizes.select("k", "pick"), "k")
-    lent = (plain.join(wanted, "k").filter(F.xxhash64("text") == F.col("pick"))
+    # ``pick`` is the smallest hash. An equality here would become a join key, and the texts would be
+    # shuffled once more.
+    lent = (plain.join(wanted, "k").filter(F.xxhash64("text") <= F.col("pick"))
             .select(F.col("borrower").alias("k"), F.substring("text", F.lit(1), F.col("most")).alias("head"),
                     fingerprint(tree(F.col("text"))).alias("next_fingerprint"))
             .dropDuplicates(["k"]))
