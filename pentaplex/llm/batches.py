@@ -67,11 +67,15 @@ def replace_column(docs: DataFrame, text_col: str,
 
 def slices(batch: pa.RecordBatch, text: int | str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts add up to about ``SLICE_BYTES``."""
+    yield from cut(batch, pc.fill_null(pc.binary_length(batch.column(text)), 0), SLICE_BYTES)
+
+
+def cut(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose sizes add up to about ``most``; an empty one stays."""
     if batch.num_rows == 0:
         yield batch
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // most
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)

@@ -23,15 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pentaplex.llm.batches import binary_column, map_texts, ranges
+from pentaplex.llm.batches import binary_column, cut, map_texts, ranges
 from pentaplex.llm.word_ids import vocabulary, word_ids
 
 CHECKPOINT = 256
 MAX_BITS = 16
+# Ids that are encoded or decoded at once; about 100 MB of working memory.
+SLICE_IDS = 1 << 20
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 1,
@@ -187,7 +190,8 @@ def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id") -> None:
     kind = tokens.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches
+                      for part in cut(whole, pc.list_value_length(whole.column("ids")), SLICE_IDS)):
             flat, bounds = flat_ids(batch.column("ids"))
             data, ends, marks, mark_bounds = codes.value.encode(flat, bounds)
             yield pa.record_batch([
@@ -233,7 +237,7 @@ def read_ids(spark: SparkSession, path: str, id_col: str = "doc_id",
     kind = blocks.schema[id_col].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in cut(whole, whole.column("n_tokens"), SLICE_IDS)):
             data = batch.column("data").cast(pa.large_binary())
             ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset:][:len(data) + 1]
             raw = np.frombuffer(data.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
