@@ -17,6 +17,8 @@ from pentaplex.llm.batches import ranges, words_of
 
 # Words kept per worker process before it starts afresh; about 100 MB.
 MEMORY_WORDS = 500_000
+# Longer words seldom come back, and would push out those that do.
+KEPT_CHARS = 12
 
 # ASCII marks that end a word and start a token of their own. Marks that also begin a token
 # with the letters after them, or that appear in special tokens, are not among them.
@@ -46,6 +48,10 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         if self._encode(PROBE) != b"".join(map(self._encode, PROBE.split())):
             raise ValueError("this tokenizer has tokens that depend on white space")
+        # How the model sees each Latin letter once it is normalized and split into bytes.
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.letters = {ord(c): split.pre_tokenize_str(normal.normalize_str(c))[0][0]
+                        for c in map(chr, range(256)) if c.isalpha()}
 
     def _encode(self, word: str) -> bytes:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -53,19 +59,19 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(MARKS)
-        if stem.isascii() and stem.isalpha():
-            # The model alone is several times faster than the whole pipeline; normalizing and
-            # splitting leave a plain ASCII word in one piece.
-            ids = self._stem(stem) + (self[word[len(stem):]] if len(stem) < len(word) else b"")
+        if stem.isalpha() and max(stem) < "\u0100":
+            # The model alone is several times faster than the whole pipeline, which leaves a word of
+            # Latin letters in one piece and changes each letter for itself.
+            tokens = self.tokenizer.model.tokenize(stem.translate(self.letters))
+            ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            if len(stem) < len(word):
+                ids += self[word[len(stem):]]
         else:
             ids = self._encode(word)
-        self[word] = ids
+        if len(word) <= KEPT_CHARS:
+            self[word] = ids
         return ids
 
-    def _stem(self, stem: str) -> bytes:
-        plain = self.tokenizer.normalizer.normalize_str(stem) if not stem.islower() else stem
-        return b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(plain))
-
     def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after the other, and where each word's ids start."""
         if len(self) > MEMORY_WORDS:
