@@ -15,8 +15,10 @@ two sets that agree in empty words alone are both in that second sketch.
 
 **Hot words.** Words that few classes share give pairs at once. The classes of larger groups, such as
 families of loosely related texts, are joined on their rarest shingles instead: similar sets share
-one even of those. In each of these groups all are compared with the most typical member, and only
-pairs that this member doesn't link already are looked at one by one.
+one even of those. In each of these groups all are compared with the most typical member. A member
+that isn't similar to it is held against the others by parity bits: each shingle flips one bit of a
+class's row of bits, so two rows differ in no more bits than the sets differ in shingles, and only pairs
+within the bound go on.
 
 Every pair is verified on whole sets, so the result is exact up to collisions of 64-bit hashes.
 """
@@ -41,6 +43,9 @@ BAND = 1.3
 DEALS = 6
 # Classes that may share a sketch word and still be paired at once.
 SMALL_GROUP = 12
+# 64-bit words of parity bits per class. They tell most unlike sets of up to 1000 shingles apart; of
+# larger ones, more pairs are left to verify.
+PARITY_WORDS = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -125,6 +130,15 @@ def sketch_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def parity_bits(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of ``PARITY_WORDS`` numbers per set, in which each shingle flips one bit."""
+    bit = mix(shingles ^ np.uint64(0x9E3779B97F4A7C15)) % np.uint64(64 * PARITY_WORDS)
+    word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * PARITY_WORDS + (bit >> np.uint64(6)).astype(np.int64)
+    table = np.zeros((len(bounds) - 1) * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(table, word, np.uint64(1) << (bit & np.uint64(63)))
+    return table.view(np.int64).reshape(-1, PARITY_WORDS)
+
+
 def _sets(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """(id, n_shingles, node) per row, where ``node`` names the class; null without shingles."""
 
@@ -196,12 +210,14 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, id_c
 
     def build(part: pa.RecordBatch) -> pa.RecordBatch:
         shingles, bounds = shingle_sets(part.column("text"), width)
-        return pa.record_batch([pa.array(classes(shingles, bounds)), pa.array(np.diff(bounds)),
-                                binary_column(shingles.tobytes(), 8 * bounds)], ["node", "n", "shingles"])
+        parity = pa.ListArray.from_arrays(pa.array(np.arange(len(bounds), dtype=np.int32) * PARITY_WORDS),
+                                          pa.array(parity_bits(shingles, bounds).ravel()))
+        return pa.record_batch([pa.array(classes(shingles, bounds)), pa.array(np.diff(bounds)), parity,
+                                binary_column(shingles.tobytes(), 8 * bounds)], ["node", "n", "parity", "shingles"])
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(wanted, "id")
     # Rows that share an id may hold other texts: all of them are read, and one set kept per class.
-    sets = written(spark, map_texts(texts, {"text": "text"}, "node bigint, n bigint, shingles binary", build)
+    sets = written(spark, map_texts(texts, {"text": "text"}, "node bigint, n bigint, parity array<bigint>, shingles binary", build)
                    .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
 
     hot = written(spark, shared.filter(F.col("size") > SMALL_GROUP).select("node").distinct(), "hot-classes")
@@ -224,12 +240,15 @@ def _hot_links(members: DataFrame, percent: int) -> DataFrame:
         F.col("node").alias("a"), F.col("hub").alias("b")), members, percent), "hub-links")
     marked = written(spark, rare.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"),
                                                     F.lit(True).alias("linked")), ["node", "hub"], "left")
-                     .withColumn("linked", F.col("linked").isNotNull()), "marked-shingles").filter("node != hub")
+                     .withColumn("linked", F.col("linked").isNotNull()).filter("node != hub")
+                     .join(members.select("node", "parity"), "node"), "marked-shingles")
     a, b = marked.filter("not linked").alias("a"), marked.alias("b")
     # No pair shares what only one class has, so that bounds what two sets have in common.
     fit = (100 * F.least(F.col("a.n") - F.col("a.own"), F.col("b.n") - F.col("b.own"))
            >= percent * F.greatest(F.col("a.n") + F.col("b.own"), F.col("b.n") + F.col("a.own")))
-    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") != F.col("b.node")) & fit).select(
+    differing = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS))
+    near = differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") != F.col("b.node")) & fit & near).select(
         F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     return to_hub.unionByName(_verified(rest, members, percent))
 

@@ -165,6 +165,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(root) and kept.columns == docs.columns
 
 
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    common = rng.integers(2**63, size=900).astype(np.uint64)
+    sets = [np.unique(rng.choice(common, n)) for n in (0, 1, 5, 80, 300, 1500, 1500)]
+    bits = parity_join.parity_bits(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets):
+            assert np.bitwise_count((bits[i] ^ bits[j]).view(np.uint64)).sum() <= len(np.setxor1d(one, other))
+
+
 def test_repeated_windows_go_where_they_come_later(spark):
     a, b, c, d = "first line", "second", "third", "fourth"
     texts = {1: [a, b, c, "own"], 2: ["x", a, "", b, c, "y"], 3: [b, c, d], 4: ["z", b, c, d], 5: [a, b], None: [c, d, a]}
