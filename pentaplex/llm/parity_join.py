@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pentaplex.llm.batches import (binary_column, map_rows, map_texts, ranges, slices, words_of,
@@ -183,8 +183,17 @@ def _shared_words(docs: DataFrame, width: int, percent: int, text_col: str) -> D
     return shared.withColumn("size", F.count("*").over(key))
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether the parity bits and sizes of ``a`` and ``b`` allow enough similarity."""
+    differing = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS))
+    return differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct (a, b) of ``pairs`` whose sets are similar enough."""
+    """The distinct (a, b) of ``pairs`` whose sets are similar enough.
+
+    Parity bits are compared first, so that whole sets are only shuffled for pairs that may be similar.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +206,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.select("a", "b").distinct().join(one, "a").join(other, "b").select(
+    bits = sets.select("node", "n", "parity")
+    likely = (pairs.select("a", "b").distinct().alias("pair")
+              .join(bits.alias("a"), F.col("pair.a") == F.col("a.node"))
+              .join(bits.alias("b"), (F.col("pair.b") == F.col("b.node")) & _may_be_similar(percent))
+              .select("pair.a", "pair.b"))
+    return likely.join(one, "a").join(other, "b").select(
         "a", "b", "set_a", "set_b").mapInArrow(verify, "a bigint, b bigint")
 
 
@@ -246,9 +260,8 @@ def _hot_links(members: DataFrame, percent: int) -> DataFrame:
     # No pair shares what only one class has, so that bounds what two sets have in common.
     fit = (100 * F.least(F.col("a.n") - F.col("a.own"), F.col("b.n") - F.col("b.own"))
            >= percent * F.greatest(F.col("a.n") + F.col("b.own"), F.col("b.n") + F.col("a.own")))
-    differing = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS))
-    near = differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
-    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") != F.col("b.node")) & fit & near).select(
+    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") != F.col("b.node")) & fit
+                  & _may_be_similar(percent)).select(
         F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     return to_hub.unionByName(_verified(rest, members, percent))
 
