@@ -43,8 +43,8 @@ BAND = 1.3
 DEALS = 6
 # Classes that may share a sketch word and still be paired at once.
 SMALL_GROUP = 12
-# 64-bit words of parity bits per class. They tell most unlike sets of up to 1000 shingles apart; of
-# larger ones, more pairs are left to verify.
+# 64-bit words of parity bits per class. They tell most unlike sets of up to 1000 shingles apart; larger
+# ones have a longer row of bits besides, see ``fine_words``.
 PARITY_WORDS = 8
 
 
@@ -130,13 +130,19 @@ def sketch_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
     return np.concatenate(keys), np.concatenate(rows)
 
 
-def parity_bits(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of ``PARITY_WORDS`` numbers per set, in which each shingle flips one bit."""
-    bit = mix(shingles ^ np.uint64(0x9E3779B97F4A7C15)) % np.uint64(64 * PARITY_WORDS)
-    word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * PARITY_WORDS + (bit >> np.uint64(6)).astype(np.int64)
-    table = np.zeros((len(bounds) - 1) * PARITY_WORDS, np.uint64)
-    np.bitwise_xor.at(table, word, np.uint64(1) << (bit & np.uint64(63)))
-    return table.view(np.int64).reshape(-1, PARITY_WORDS)
+def parity_bits(shingles: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> pa.ListArray:
+    """For each set, ``words`` numbers of 64 bits, in which each shingle flips one bit."""
+    starts = np.concatenate([[0], np.cumsum(words)])
+    row = np.repeat(np.arange(len(words)), np.diff(bounds))
+    bit = mix(shingles ^ np.uint64(0x9E3779B97F4A7C15)) % (64 * words[row]).astype(np.uint64)
+    table = np.zeros(int(starts[-1]), np.uint64)
+    np.bitwise_xor.at(table, starts[row] + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(table.view(np.int64)))
+
+
+def fine_words(sizes: np.ndarray) -> np.ndarray:
+    """Words of parity bits that tell sets of these sizes apart: four times as many at 1000, 4000, ..."""
+    return PARITY_WORDS * 4 ** np.ceil(np.log(np.maximum(sizes, 1000) / 1000) / np.log(4)).astype(np.int64)
 
 
 def _sets(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
@@ -189,6 +195,15 @@ def _may_be_similar(percent: int) -> Column:
     return differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
 
 
+def _may_be_similar_in_detail(percent: int) -> Column:
+    """The same by the longer rows of bits, where those of ``a`` and ``b`` are equally long."""
+    one, other = F.col("a.fine"), F.col("b.fine")
+    differing = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                            lambda total, x: total + x)
+    return (F.size(one) != F.size(other)) | (
+        differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct (a, b) of ``pairs`` whose sets are similar enough.
 
@@ -206,11 +221,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    bits = sets.select("node", "n", "parity")
-    likely = (pairs.select("a", "b").distinct().alias("pair")
-              .join(bits.alias("a"), F.col("pair.a") == F.col("a.node"))
-              .join(bits.alias("b"), (F.col("pair.b") == F.col("b.node")) & _may_be_similar(percent))
-              .select("pair.a", "pair.b"))
+    likely = pairs.select("a", "b").distinct()
+    for bits, condition in (("parity", _may_be_similar(percent)), ("fine", _may_be_similar_in_detail(percent))):
+        rows = sets.select("node", "n", bits)
+        likely = (likely.alias("pair").join(rows.alias("a"), F.col("pair.a") == F.col("a.node"))
+                  .join(rows.alias("b"), (F.col("pair.b") == F.col("b.node")) & condition)
+                  .select("pair.a", "pair.b"))
     return likely.join(one, "a").join(other, "b").select(
         "a", "b", "set_a", "set_b").mapInArrow(verify, "a bigint, b bigint")
 
@@ -224,14 +240,17 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, id_c
 
     def build(part: pa.RecordBatch) -> pa.RecordBatch:
         shingles, bounds = shingle_sets(part.column("text"), width)
-        parity = pa.ListArray.from_arrays(pa.array(np.arange(len(bounds), dtype=np.int32) * PARITY_WORDS),
-                                          pa.array(parity_bits(shingles, bounds).ravel()))
-        return pa.record_batch([pa.array(classes(shingles, bounds)), pa.array(np.diff(bounds)), parity,
-                                binary_column(shingles.tobytes(), 8 * bounds)], ["node", "n", "parity", "shingles"])
+        sizes = np.diff(bounds)
+        return pa.record_batch([
+            pa.array(classes(shingles, bounds)), pa.array(sizes),
+            parity_bits(shingles, bounds, np.full(len(sizes), PARITY_WORDS)),
+            parity_bits(shingles, bounds, fine_words(sizes)), binary_column(shingles.tobytes(), 8 * bounds)],
+            ["node", "n", "parity", "fine", "shingles"])
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(wanted, "id")
     # Rows that share an id may hold other texts: all of them are read, and one set kept per class.
-    sets = written(spark, map_texts(texts, {"text": "text"}, "node bigint, n bigint, parity array<bigint>, shingles binary", build)
+    sets = written(spark, map_texts(texts, {"text": "text"}, "node bigint, n bigint, parity array<bigint>, "
+                                    "fine array<bigint>, shingles binary", build)
                    .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
 
     hot = written(spark, shared.filter(F.col("size") > SMALL_GROUP).select("node").distinct(), "hot-classes")

@@ -169,10 +169,14 @@ def test_parity_bits_never_differ_more_than_the_sets():
     rng = np.random.default_rng(2)
     common = rng.integers(2**63, size=900).astype(np.uint64)
     sets = [np.unique(rng.choice(common, n)) for n in (0, 1, 5, 80, 300, 1500, 1500)]
-    bits = parity_join.parity_bits(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
-    for i, one in enumerate(sets):
-        for j, other in enumerate(sets):
-            assert np.bitwise_count((bits[i] ^ bits[j]).view(np.uint64)).sum() <= len(np.setxor1d(one, other))
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    for words in (8, 32):
+        bits = parity_join.parity_bits(np.concatenate(sets), bounds, np.full(len(sets), words)).to_pylist()
+        for one, row in zip(sets, bits):
+            for other, column in zip(sets, bits):
+                assert sum((x ^ y).bit_count() if x ^ y >= 0 else 64 - (~(x ^ y)).bit_count()
+                           for x, y in zip(row, column)) <= len(np.setxor1d(one, other))
+    assert parity_join.fine_words(np.array([0, 1000, 1001, 4000, 4001])).tolist() == [8, 8, 32, 32, 128]
 
 
 def test_repeated_windows_go_where_they_come_later(spark):
