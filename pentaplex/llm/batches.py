@@ -15,7 +15,7 @@ from pentaplex.session import run_dir
 
 # Texts are worked through in slices of about this many bytes, so that a batch of very long
 # texts needs no more memory than a batch of short ones.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def map_texts(docs: DataFrame, columns: dict[str, str], schema: str,
