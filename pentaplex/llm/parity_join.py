@@ -301,13 +301,14 @@ def _rare_shingles(members: DataFrame, percent: int) -> DataFrame:
                                                      for c in ("node", "n")]], ["shingle", "node", "n"])
 
     rows = members.select("n", "node", "shingles").mapInArrow(spread, "shingle bigint, node bigint, n bigint")
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("times"))
+    # What only one class has is counted, not joined: most shingles are of that kind.
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1")
     node = Window.partitionBy("node")
-    return (rows.join(counts, "shingle")
-            .withColumns({"own": F.sum((F.col("times") == 1).cast("int")).over(node),
-                          "common": F.avg("times").over(node),
-                          "rank": F.row_number().over(node.orderBy("times", "shingle"))})
-            .filter((F.col("times") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
+    return (rows.join(shared, "shingle")
+            .withColumn("own", F.col("n") - F.count("*").over(node))
+            .withColumns({"common": (F.col("own") + F.sum("times").over(node)) / F.col("n"),
+                          "rank": F.col("own") + F.row_number().over(node.orderBy("times", "shingle"))})
+            .filter(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
             .select("shingle", "node", "n", "own", "common"))
 
 
