@@ -3,12 +3,12 @@
 Every run of three lines with text gets one hash. A window that occurs more than once in the corpus
 stays where it comes first, in order of document id and line, and the lines of its later
 occurrences are removed. Windows overlap, so a long passage goes as a whole: a line goes if any
-repeated window covers it.
+repeated window covers it. A document with only one or two lines of text has a single window of all
+its lines, which equals only windows of as many lines.
 
 Blanks at the ends of a line don't count, and blank lines are skipped when windows are
-formed; blank lines are never removed. A document with fewer than three lines of text has no window
-and stays as it is, as do null and empty texts. Rows with the same id and text are one document: they
-keep the same lines. A null id comes before all others.
+formed; blank lines are never removed. Null and empty texts stay as they are. Rows with the same id
+and text are one document: they keep the same lines. A null id comes before all others.
 
 Only window hashes, with their places, are shuffled to find repeats. Hashes are first reduced to
 their earliest place in each task, so a passage that a third of the corpus holds is no hot key. The
@@ -17,7 +17,7 @@ texts are shuffled once, to meet the lines to remove.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pentaplex.llm.batches import written
@@ -33,15 +33,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = F.split(F.col(text_col), "\n", -1)
     filled = F.filter(F.transform(lines, lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("at"))),
                       lambda x: x.line != "")
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size("filled") - LINES),
-        lambda i: F.struct(
-            F.xxhash64(*[F.col("filled")[i + k].line for k in range(LINES)]).alias("hash"),
-            F.transform(F.array(*[F.lit(k) for k in range(LINES)]),
-                        lambda k: F.col("filled")[i + k].at).alias("lines")))
+
+    def window(i: Column) -> Column:
+        part = F.slice("filled", i + 1, LINES)
+        return F.struct(F.xxhash64(F.size(part), part["line"]).alias("hash"), part["at"].alias("lines"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.greatest(F.size("filled") - LINES, F.lit(0))), window)
     places = written(docs.sparkSession, (
         docs.select(F.col(id_col).alias("id"), document_key(id_col, text_col).alias("doc_key"), filled.alias("filled"))
-        .filter(F.size("filled") >= LINES)
+        .filter(F.size("filled") > 0)
         .select("id", "doc_key", F.explode(windows).alias("window"))
         .select("window.hash", F.struct("id", "doc_key", F.col("window.lines")[0].alias("line")).alias("place"),
                 "window.lines")), "line-windows")

@@ -189,6 +189,14 @@ def test_repeated_windows_go_where_they_come_later(spark):
                    (5, "\n".join(texts[5]), 0), (None, "\n".join(texts[None]), 0), (6, None, 0), (7, "", 0)}
 
 
+def test_copies_of_one_or_two_lines_go_too(spark):
+    texts = ["only line", "one\ntwo", " only line ", "one\n\ntwo", "one\ntwo\nthree", "one", "two\none", "only line"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    got = line_windows.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.n_removed for r in got] == [0, 0, 1, 2, 0, 0, 0, 1]
+    assert [r.text for r in got] == [*texts[:2], "", "", *texts[4:7], ""]
+
+
 def test_fingerprints_tell_edits_apart(spark, prose):
     rows = merkle.compare_with_edits(prose).orderBy("doc_id").collect()
     texts = [r.text for r in prose.orderBy("doc_id").collect()]
