@@ -4,8 +4,9 @@ Four kinds of spans are found in each whole text: values assigned to names such
 or ``api_key``, access keys, long hexadecimal strings, and strings that look random. The last
 kind slides a window over every candidate string and keeps its Shannon entropy up to date from the
 counts of the characters that enter and leave. Each character class has a threshold of its own,
-because 16 different characters can't reach the entropy that 64 can. Windows over the threshold are
-merged to one span. An allow-list suppresses strings that are random by design but no secrets.
+because 16 different characters can't reach the entropy that 64 can. Parts between separators are
+also searched on their own, so that a key in a path is held to the threshold of its own characters.
+Windows over the threshold are merged to one span. An allow-list suppresses strings that are random by design but no secrets.
 
 Spans are ``kind:start:end`` in code points, the end exclusive. Null texts count as empty.
 """
@@ -31,12 +32,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+PART = re.compile(r"[A-Za-z0-9]{20,}")
 
 WINDOW = 20
-# Bits per character that a window must reach. Its highest possible values are 4 for hexadecimal
-# digits and log2(20) = 4.32 for the others. Digits alone and letters alone never count: numbers
-# and long words aren't secrets.
-THRESHOLDS = {"hex": 3.3, "base64": 3.9}
+# Bits per character that a window must reach. About 99 % of random strings of ``WINDOW`` characters do,
+# for 16 hexadecimal digits, for the 32 or 36 letters and digits of one case, and for the 62 or more of
+# both. Words joined by separators in one case come close to random strings, so they must reach more.
+# Digits alone and letters alone never count: numbers and long words aren't secrets.
+THRESHOLDS = {"hex": 2.9, "one_case": 3.3, "mixed": 3.6, "joined": 3.9}
 
 # Strings that look random but aren't secret: UUIDs, and alphabets written out.
 ALLOWED = (
@@ -48,10 +51,14 @@ _PART = [0.0] + [n / WINDOW * math.log2(WINDOW / n) for n in range(1, WINDOW + 1
 
 
 def character_class(text: str) -> str | None:
-    """``hex`` or ``base64`` for a string that mixes letters and digits, else None."""
+    """The key in ``THRESHOLDS`` for a string that mixes letters and digits, else None."""
     if text.isalpha() or not any(c.isdigit() for c in text) or not any(c.isalpha() for c in text):
         return None
-    return "hex" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text) else "base64"
+    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text):
+        return "hex"
+    if re.fullmatch("[0-9a-z]+|[0-9A-Z]+", text):
+        return "one_case"
+    return "joined" if text in (text.lower(), text.upper()) else "mixed"
 
 
 def random_spans(text: str, threshold: float) -> list[tuple[int, int]]:
@@ -75,6 +82,22 @@ def random_spans(text: str, threshold: float) -> list[tuple[int, int]]:
     return spans
 
 
+def random_parts(text: str) -> list[tuple[int, int]]:
+    """Merged spans of ``text`` that look random, in the whole of it or in a part between separators."""
+    found = []
+    for start, end in {(0, len(text)), *(part.span() for part in PART.finditer(text))}:
+        kind = character_class(text[start:end])
+        if kind:
+            found += [(start + a, start + b) for a, b in random_spans(text[start:end], THRESHOLDS[kind])]
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if spans and spans[-1][1] >= start:
+            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
+        else:
+            spans.append((start, end))
+    return spans
+
+
 @lru_cache
 def _any_of(patterns: tuple[str, ...]) -> re.Pattern:
     return re.compile("|".join(f"(?:{p})" for p in patterns) or r"(?!)")
@@ -89,10 +112,9 @@ def find_secrets(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[in
         found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     for candidate in CANDIDATE.finditer(text):
-        kind = character_class(candidate[0])
-        if kind and not _any_of(allowed).fullmatch(candidate[0]):
+        if not _any_of(allowed).fullmatch(candidate[0]):
             found += [(candidate.start() + a, "entropy", candidate.start() + b)
-                      for a, b in random_spans(candidate[0], THRESHOLDS[kind])]
+                      for a, b in random_parts(candidate[0])]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[1])))
 
 

@@ -114,6 +114,21 @@ def test_secrets_keep_their_places_and_random_strings_are_found():
         assert not secret_scan.find_secrets(harmless)
 
 
+def test_random_keys_of_every_alphabet_and_length_are_found():
+    rng = random.Random(4)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for alphabet in ("abcdef" + digits, "ABCDEF" + digits, lower + digits, upper + digits, upper + "234567",
+                     lower + upper + digits, lower + upper + digits + "+/", lower + upper + digits + "-_"):
+        for length in (20, 24, 32, 40):
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(1000)]
+            for before in ("", "some/Path/"):  # made-up keys, alone and in a path
+                found = sum(any(kind == "entropy" for _, kind, _ in secret_scan.find_secrets(before + key))
+                            for key in keys)
+                assert found >= 940, (alphabet, length, before, found)
+    for harmless in ("how-to-fix-windows-10-errors", "internationalization", "aaaaaaaaaa1111111111"):
+        assert not secret_scan.find_secrets(harmless)
+
+
 def test_sliding_entropy_equals_that_of_each_window():
     text = "".join(random.Random(3).choices("abcdef0123456789", k=300))
     for threshold in (3.0, 3.3, 3.5):
