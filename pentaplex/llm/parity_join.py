@@ -247,7 +247,9 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, id_c
             parity_bits(shingles, bounds, fine_words(sizes)), binary_column(shingles.tobytes(), 8 * bounds)],
             ["node", "n", "parity", "fine", "shingles"])
 
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(wanted, "id")
+    # A struct is never null itself, so null ids join like others.
+    texts = docs.select(F.struct(F.col(f"`{id_col}`").alias("id")).alias("k"), F.col(f"`{text_col}`").alias("text")).join(
+        wanted.select(F.struct("id").alias("k")).distinct(), "k", "left_semi")
     # Rows that share an id may hold other texts: all of them are read, and one set kept per class.
     sets = written(spark, map_texts(texts, {"text": "text"}, "node bigint, n bigint, parity array<bigint>, "
                                     "fine array<bigint>, shingles binary", build)

@@ -180,6 +180,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(root) and kept.columns == docs.columns
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words, *more]) for more in ([], ["x"], ["y"], ["z", "z"])]
+    for ids in ([None] * 4, [None, None, 7, 7]):
+        docs = spark.createDataFrame([*zip(ids, texts), (None, "something else")], "doc_id int, text string")
+        got = parity_join.near_duplicates(docs).filter("n_shingles > 1").collect()
+        assert [r.component_id for r in got] == [ids[-1]] * 4
+        assert parity_join.keep_one_of_each(docs).count() == 2
+
+
 def test_parity_bits_never_differ_more_than_the_sets():
     rng = np.random.default_rng(2)
     common = rng.integers(2**63, size=900).astype(np.uint64)
