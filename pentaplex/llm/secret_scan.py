@@ -41,10 +41,11 @@ WINDOW = 20
 # Digits alone and letters alone never count: numbers and long words aren't secrets.
 THRESHOLDS = {"hex": 2.9, "one_case": 3.3, "mixed": 3.6, "joined": 3.9}
 
-# Strings that look random but aren't secret: UUIDs, and alphabets written out.
+# Strings that look random but aren't secret: UUIDs, and alphabets written out. Each covers whole parts
+# between separators; what stands beside them is searched all the same.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r".*(?i:abcdefghij|0123456789|qwertyuiop|example).*",
+    r"[A-Za-z0-9]*(?i:abcdefghij|0123456789|qwertyuiop|example)[A-Za-z0-9]*",
 )
 
 _PART = [0.0] + [n / WINDOW * math.log2(WINDOW / n) for n in range(1, WINDOW + 1)]
@@ -100,7 +101,8 @@ def random_parts(text: str) -> list[tuple[int, int]]:
 
 @lru_cache
 def _any_of(patterns: tuple[str, ...]) -> re.Pattern:
-    return re.compile("|".join(f"(?:{p})" for p in patterns) or r"(?!)")
+    either = "|".join(f"(?:{p})" for p in patterns) or r"(?!)"
+    return re.compile(f"(?<![A-Za-z0-9])(?:{either})(?![A-Za-z0-9])")
 
 
 def find_secrets(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[int, str, int]]:
@@ -112,9 +114,10 @@ def find_secrets(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[in
         found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     for candidate in CANDIDATE.finditer(text):
-        if not _any_of(allowed).fullmatch(candidate[0]):
-            found += [(candidate.start() + a, "entropy", candidate.start() + b)
-                      for a, b in random_parts(candidate[0])]
+        known = [m.span() for m in _any_of(allowed).finditer(candidate[0])]
+        for start, end in zip([0, *(b for _, b in known)], [*(a for a, _ in known), len(candidate[0])]):
+            at = candidate.start() + start
+            found += [(at + a, "entropy", at + b) for a, b in random_parts(candidate[0][start:end])]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[1])))
 
 

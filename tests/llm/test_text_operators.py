@@ -129,6 +129,16 @@ def test_random_keys_of_every_alphabet_and_length_are_found():
         assert not secret_scan.find_secrets(harmless)
 
 
+def test_allowed_strings_hide_no_secret_beside_them():
+    key, uuid = "q8Zr2LmX0vTb7NcW4yKd9", "123e4567-e89b-12d3-a456-426614174000"  # made up
+    for text in (f"example-app/{key}", f"{key}/example", f"{uuid}/{key}", f"example-{key}-0123456789"):
+        (found,) = secret_scan.find_secrets(text)
+        assert key in text[found[0]:found[2]] and "example" not in text[found[0]:found[2]]
+    for harmless in (f"id={uuid}", f"{uuid}/{uuid}", "my-example2withmanyletters", "abcdefghijklmnopqrstuvwxyz0123456789+/"):
+        assert not secret_scan.find_secrets(harmless)
+    assert not secret_scan.find_secrets(key, allowed=(key,)) and secret_scan.find_secrets(key, allowed=())
+
+
 def test_sliding_entropy_equals_that_of_each_window():
     text = "".join(random.Random(3).choices("abcdef0123456789", k=300))
     for threshold in (3.0, 3.3, 3.5):
