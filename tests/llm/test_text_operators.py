@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pentaplex.llm import (byte_bpe, huffman_ids, kernel_quality, line_windows, merkle, packing, parity_join,
                            repetition, secret_scan, token_counts)
 
@@ -232,6 +233,13 @@ def test_copies_of_one_or_two_lines_go_too(spark):
     assert [r.text for r in got] == [*texts[:2], "", "", *texts[4:7], ""]
 
 
+def test_copies_with_blank_lines_are_dropped_as_a_whole(spark):
+    text = "first\n\nsecond\n \t\nthird\n\n"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n"), (4, None)], "doc_id int, text string")
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in left] == [(1, text), (3, "\n\n"), (4, None)]
+
+
 def test_fingerprints_tell_edits_apart(spark, prose):
     rows = merkle.compare_with_edits(prose).orderBy("doc_id").collect()
     texts = [r.text for r in prose.orderBy("doc_id").collect()]
