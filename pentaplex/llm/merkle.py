@@ -65,20 +65,23 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def edited_paragraphs(one: Column, other: Column) -> Column:
-    """(section, paragraph) positions, from 0, where the second fingerprint's branches differ from the
-    first's. Equal sections aren't descended into.
+    """(section, paragraph) positions, from 0, where the branches of two fingerprints differ. A branch that
+    only one of them has differs too. Equal sections aren't descended into.
     """
     old = F.split(F.substring_index(one, ":", -1), r"\|", -1)
     new = F.split(F.substring_index(other, ":", -1), r"\|", -1)
 
-    def differing(section: Column, i: Column) -> Column:
-        before = F.split(F.coalesce(F.get(old, i), F.lit("")), ";", -1)
-        return F.when(section == F.get(old, i), F.array().cast("array<struct<section:int,paragraph:int>>")
-                      ).otherwise(F.filter(F.transform(F.split(section, ";", -1), lambda p, j: F.when(
-                          ~p.eqNullSafe(F.get(before, j)), F.struct(i.alias("section"), j.alias("paragraph")))),
-                          lambda x: x.isNotNull()))
+    def positions(a: Column, b: Column) -> Column:
+        return F.sequence(F.lit(0), F.greatest(F.size(a), F.size(b)) - 1)
 
-    return F.flatten(F.transform(new, differing))
+    def differing(i: Column) -> Column:
+        before, after = F.split(F.get(old, i), ";", -1), F.split(F.get(new, i), ";", -1)
+        return F.when(F.get(old, i).eqNullSafe(F.get(new, i)), F.array().cast("array<struct<section:int,paragraph:int>>")
+                      ).otherwise(F.transform(
+                          F.filter(positions(before, after), lambda j: ~F.get(before, j).eqNullSafe(F.get(after, j))),
+                          lambda j: F.struct(i.alias("section"), j.alias("paragraph"))))
+
+    return F.flatten(F.transform(positions(old, new), differing))
 
 
 def successors(keys: DataFrame) -> DataFrame:

@@ -255,6 +255,17 @@ def test_fingerprints_tell_edits_apart(spark, prose):
     assert [tuple(x) for x in found] == [(1, 1), (1, 2)]
 
 
+def test_deleted_paragraphs_and_sections_are_edits(spark):
+    whole = "a\nb\n\nc\nd"
+    cases = {"a\nb\n\nc": [(1, 1)], "a\nb": [(1, 0), (1, 1)], "a": [(0, 1), (1, 0), (1, 1)], whole: []}
+    pairs = spark.createDataFrame([(whole, text) for text in cases], "one string, other string")
+    prints = [merkle.fingerprint(merkle.tree(F.col(c))) for c in pairs.columns]
+    for one, other in (prints, prints[::-1]):
+        found = {r.other: [tuple(x) for x in r.edits] for r in pairs.select(
+            "other", merkle.edited_paragraphs(one, other).alias("edits")).collect()}
+        assert found == cases
+
+
 def test_huffman_table_reads_back_in_order(spark, odd, tmp_path):
     tokens = huffman_ids.encode_texts(odd)
     tokens.write.parquet(str(tmp_path / "tokens"))
