@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaplex.llm import (byte_bpe, huffman_ids, kernel_quality, line_windows, merkle, packing,
-                           parity_join,
-                           repetition, secret_scan, token_counts)
+                           parity_join, repeated_bytes, repetition, secret_scan, token_counts, word_runs)
 from pentaplex.session import run_dir
 
 
@@ -77,3 +76,22 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component of near duplicates: at least 85 % of four-word shingles in common."""
     return parity_join.near_duplicates(_documents(spark, data_dir), width=4, percent=85)
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of every text, the longest one, and digests of all runs and of the
+    text without their repeats.
+    """
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    order = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
+    return word_runs.find_runs(docs).withColumn("most", F.array_max(order)).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("most.start")).alias("start"), "most.length",
+        (-F.col("most.period")).alias("period"), F.floor(-1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every text loses when strings of 100 bytes that occur earlier are removed, and a digest of the rest."""
+    cut = repeated_bytes.remove_repeats(_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("row.doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
