@@ -105,6 +105,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column, one after the other, and where each row's start."""
+    wide = column.cast(pa.large_binary())
+    bounds = np.frombuffer(wide.buffers()[1], np.int64)[wide.offset:][:len(wide) + 1]
+    return np.frombuffer(wide.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
 def binary_column(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     """A binary column whose values lie one after the other in ``data``, cut at ``bounds``."""
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pentaplex.llm.batches import binary_column, cut, map_texts, ranges
+from pentaplex.llm.batches import binary_column, cut, flat_bytes, map_texts, ranges, written
 from pentaplex.llm.word_ids import vocabulary, word_ids
 
 CHECKPOINT = 256
@@ -39,18 +39,17 @@ SLICE_IDS = 1 << 20
 
 def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's ``ids``: those of its whole text (null: none), then ``end_id``."""
+    """Each document's ``ids``: those of its whole text (null: none), then ``end_id``, as one binary value
+    of little-endian unsigned 32-bit integers.
+    """
     spec = vocabulary(docs.sparkSession, tokenizer_path)
 
     def encode(part: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = word_ids(spec.value).of_texts(part.column("text"), end_id)
-        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
-                                         pa.array(ids.astype(np.int32)))
-        return pa.record_batch([part.column("id"), lists], [id_col, "ids"])
+        return pa.record_batch([part.column("id"), binary_column(ids.astype("<u4"), 4 * bounds)], [id_col, "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, {"id": id_col, "text": text_col}, f"`{id_col}` {kind}, ids array<int>",
-                     encode)
+    return map_texts(docs, {"id": id_col, "text": text_col}, f"`{id_col}` {kind}, ids binary", encode)
 
 
 def flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +65,7 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            seen = np.bincount(flat_ids(batch.column("ids"))[0])
+            seen = np.bincount(flat_bytes(batch.column("ids"))[0].view("<u4"))
             if len(seen) > len(total):
                 seen, total = total, seen
             total[:len(seen)] += seen
@@ -178,7 +177,7 @@ class Codes:
 def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id") -> None:
     """Write the ``ids`` of all documents to the new folder ``path``, by ascending ``id_col``.
 
-    ``tokens`` is read several times, so it should be a stored table.
+    The ids are packed as ``encode_texts`` does it. ``tokens`` is read twice, so it should be a stored table.
     """
     spark = tokens.sparkSession
     counts = id_counts(tokens).toPandas()  # one row per id of the vocabulary at most
@@ -191,9 +190,10 @@ def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id") -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches
-                      for part in cut(whole, pc.list_value_length(whole.column("ids")), SLICE_IDS)):
-            flat, bounds = flat_ids(batch.column("ids"))
-            data, ends, marks, mark_bounds = codes.value.encode(flat, bounds)
+                      for part in cut(whole, pc.binary_length(whole.column("ids")), 4 * SLICE_IDS)):
+            flat, starts = flat_bytes(batch.column("ids"))
+            bounds = starts // 4
+            data, ends, marks, mark_bounds = codes.value.encode(flat.view("<u4"), bounds)
             yield pa.record_batch([
                 batch.column("id"), pa.array(np.diff(bounds)),
                 pa.ListArray.from_arrays(pa.array(mark_bounds.astype(np.int32)), pa.array(marks)),
@@ -209,9 +209,10 @@ def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id") -> None:
                                    *batch.columns], ["part", "part_start", *batch.schema.names])
 
     columns = f"id {kind}, n_tokens bigint, checkpoints array<bigint>, data binary"
-    (tokens.select(F.col(f"`{id_col}`").alias("id"), F.coalesce("ids", F.array().cast("array<int>"))
-                   .alias("ids"))
-     .mapInArrow(encode, columns).repartitionByRange("id").sortWithinPartitions("id")
+    # Stored, because finding the borders of the ranges reads the blocks once more.
+    blocks = written(spark, tokens.select(F.col(f"`{id_col}`").alias("id"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+                     .mapInArrow(encode, columns), "id-blocks")
+    (blocks.repartitionByRange("id").sortWithinPartitions("id")
      .mapInArrow(place, f"part int, part_start bigint, {columns}")
      .withColumnRenamed("id", id_col)
      .write.parquet(os.path.join(path, "blocks")))
@@ -238,11 +239,9 @@ def read_ids(spark: SparkSession, path: str, id_col: str = "doc_id",
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in cut(whole, whole.column("n_tokens"), SLICE_IDS)):
-            data = batch.column("data").cast(pa.large_binary())
-            ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset:][:len(data) + 1]
-            raw = np.frombuffer(data.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+            data, ends = flat_bytes(batch.column("data"))
             counts = batch.column("n_tokens").to_numpy()
-            ids = codes.value.decode(raw, ends - ends[0], counts, *flat_ids(batch.column("checkpoints")))
+            ids = codes.value.decode(data, ends, counts, *flat_ids(batch.column("checkpoints")))
             bounds = np.concatenate([[0], np.cumsum(counts)])
             packed = memoryview(ids.astype("<u4").tobytes())
             crcs = [zlib.crc32(packed[4 * a:4 * b]) for a, b in zip(bounds[:-1], bounds[1:])]

@@ -98,12 +98,10 @@ def digest_ids(ends: DataFrame) -> DataFrame:
 def split_large(nodes: DataFrame, paths: DataFrame, most: int) -> tuple[DataFrame, list[DataFrame]]:
     """Take centroids out of the forest until no part has more than ``most`` nodes.
 
-    ``paths`` has the nodes that each conversation passes. Returns the nodes that are left, and
-    tables of what has been added to nodes so far.
+    ``top`` names the part that a node is in, and ``paths`` has the nodes that each conversation passes.
+    Returns the nodes that are left, and tables of what has been added to nodes so far.
     """
-    spark, added = nodes.sparkSession, []
-    # A part goes by its top node; there is only one part at first.
-    left = nodes.withColumn("top", F.struct(F.lit(0).cast("bigint").alias("conv_id"), F.lit(0).cast("bigint").alias("depth")))
+    spark, added, left = nodes.sparkSession, [], nodes
     while True:
         large = left.groupBy("top").agg(F.count("*").alias("nodes"), F.max("load").alias("all")).filter(F.col("nodes") > most)
         centroid = F.min_by(F.struct("conv_id", "depth", "load"), "load").alias("centroid")
@@ -210,12 +208,13 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, most: i
         F.count("*").alias("n_children"))
     nodes = written(spark, linked.join(children, ["conv_id", "depth"], "left").select(
         "conv_id", "depth", "key", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"), "load",
-        ((F.col("n_convs") - 1) * F.col("n_bytes")).alias("saved")), "trie")
+        ((F.col("n_convs") - 1) * F.col("n_bytes")).alias("saved"),
+        F.struct(zero.alias("conv_id"), zero.alias("depth")).alias("top")), "trie")  # one part at first
     # Where each conversation passes: (member, depth) and the node there.
     paths = steps.select(F.col("conv_id").alias("member"), "depth", "length", "key").join(
         nodes.select("depth", "key", "conv_id", "parent_conv_id"), ["depth", "key"])
     sums = subtree_sums(nodes.select("conv_id", "depth", F.coalesce("parent_conv_id", F.lit(-1)).alias("parent_conv_id"),
-                                     (F.col("n_children") == 0).cast("bigint").alias("leaves"), "saved", "load"),
+                                     (F.col("n_children") == 0).cast("bigint").alias("leaves"), "saved", "load", "top"),
                         paths.select("member", "depth", "conv_id", "parent_conv_id"), most)
     ends = digest_ids(paths.filter("depth = length").select("conv_id", "depth", "member"))
     return (nodes.join(sums.withColumnRenamed("saved", "saved_tokens"), ["conv_id", "depth"]).join(ends, ["conv_id", "depth"], "left")

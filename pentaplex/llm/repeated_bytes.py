@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pentaplex.llm.batches import binary_column, map_texts, ranges, slices, written
+from pentaplex.llm.batches import binary_column, flat_bytes, map_texts, ranges, slices, written
 
 LENGTH = 100
 # Bytes that are named at once.
@@ -96,14 +96,6 @@ def window_groups(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator
             yield low + begin, count, short[pick], pair_name(pair_name(names[low], names[at[last]]), shape)
 
 
-def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, one after the other, and where each text's start."""
-    wide = texts.cast(pa.large_binary())
-    bounds = np.frombuffer(wide.buffers()[1], np.int64)[wide.offset:][:len(wide) + 1]
-    data = np.frombuffer(wide.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
-    return data, bounds - bounds[0]
-
-
 def grouped_windows(docs: DataFrame, length: int) -> DataFrame:
     """The window groups of all texts. Of equal groups in one slice of texts only the first can be
     the corpus's first; the others are ``known`` to repeat and get a pick of their own, so that a
