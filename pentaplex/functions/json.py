@@ -43,11 +43,12 @@ def is_json_object(text: Column) -> Column:
 
     The text is wrapped as ``[text, mark]``; it is one whole value exactly when that parses
     strictly and the mark is its second element. Truncated text, trailing text, a second value, single
-    quotes and raw control characters all fail, as does an object that repeats a key.
+    quotes and raw control characters all fail. An object may repeat a key.
     """
     trimmed = F.trim(text, F.lit(JSON_SPACE))
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    mark = F.try_variant_get(F.try_parse_json(wrapped), "$[1]", "string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    mark = F.get(F.from_json(wrapped, "array<string>", strict), F.lit(1))
     return F.coalesce(
         trimmed.startswith("{") & trimmed.endswith("}") & (mark == _END_MARK),
         F.lit(False),

@@ -307,20 +307,20 @@ def validate_tasks(tasks: DataFrame) -> DataFrame:
 def backlog(requests: DataFrame, history: DataFrame) -> DataFrame:
     """The pending work queues built from requests, month tasks and download tasks.
 
+    A player's month and download tasks wait in every region where a request names the player.
     Columns: region, stage, task (its key as text), seq (push order within the stage).
     """
     routed = requests.select("seq", "puuid", "user_id", region_of(F.col("server")).alias("region"))
     lookups = routed.filter(F.col("region").isNotNull()).select(
         "region", F.lit("riotId").alias("stage"), F.col("seq").cast("string").alias("task"), "seq")
     players = (routed.filter(F.col("puuid").isNotNull() & F.col("region").isNotNull())
-               .groupBy("puuid").agg(F.max_by("region", "seq").alias("region"),
-                                     F.max("seq").alias("seq")))
+               .groupBy("puuid", "region").agg(F.max("seq").alias("seq")))
     months = (ranked_history(history)
               .select("puuid", window_start_of(F.col("started_s")).alias("start_s"), "match_id")
               .dropDuplicates(["puuid", "match_id"])
               .join(players, "puuid"))
     month_tasks = months.select("region", "puuid", "start_s", "seq").dropDuplicates(
-        ["puuid", "start_s"]).select(
+        ["region", "puuid", "start_s"]).select(
         "region", F.lit("matchIds").alias("stage"),
         F.concat_ws(":", "puuid", F.col("start_s").cast("string")).alias("task"), "seq")
     match_tasks = expand_types(months).select(

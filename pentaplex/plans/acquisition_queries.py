@@ -16,7 +16,6 @@ from pentaplex.sources.tables import read_table
 UTC = dt.timezone.utc
 # Default "now" of a planning run, and of month-task planning.
 PLAN_AS_OF = dt.datetime(2025, 1, 1, tzinfo=UTC)
-MONTH_TASKS_AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=UTC)
 # Default time of status events.
 STATUS_AS_OF = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -55,7 +54,7 @@ def _players(spark, data_dir):
     return resolved.filter(F.col("puuid").isNotNull())
 
 
-def plan_month_tasks(spark: SparkSession, data_dir: str, as_of=MONTH_TASKS_AS_OF) -> DataFrame:
+def plan_month_tasks(spark: SparkSession, data_dir: str, as_of=PLAN_AS_OF) -> DataFrame:
     return aq.plan_month_tasks(_players(spark, data_dir), as_of)
 
 

@@ -56,7 +56,7 @@ FROM m
 """
 
 PLAN_MONTH_TASKS_SQL = RESOLVED_CTE + """,
-m AS (SELECT unnest(generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS m)
+m AS (SELECT unnest(generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH)) AS m)
 SELECT DISTINCT rpuuid AS puuid, user_id, CAST(epoch(m) AS BIGINT) AS start_s,
        CAST(epoch(m + INTERVAL 1 MONTH) AS BIGINT) - 1 AS end_s
 FROM resolved, m WHERE rpuuid IS NOT NULL
@@ -158,8 +158,7 @@ FROM (SELECT user_id, arg_max(s, seq) AS r FROM (SELECT user_id, seq, s FROM sta
 
 BACKLOG_CTE = f"""
 WITH routed AS (SELECT seq, puuid, {REGION_CASE} AS region FROM download_requests),
-players AS (SELECT puuid, arg_max(region, seq) AS region FROM routed
-            WHERE puuid IS NOT NULL AND region IS NOT NULL GROUP BY puuid),
+players AS (SELECT DISTINCT puuid, region FROM routed WHERE puuid IS NOT NULL AND region IS NOT NULL),
 hist AS (SELECT DISTINCT puuid, match_id, date_trunc('month', make_timestamp(started_s * 1000000)) AS m
          FROM match_history WHERE queue_id = 420 AND match_type = 'ranked'),
 tasks AS (

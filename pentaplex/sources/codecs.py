@@ -1,14 +1,16 @@
-"""Schema-registry framing and the binary record body of download requests, as columns.
+"""Encoding framed messages, and the binary record body of download requests, as columns.
 
 A framed message is byte 0x00, the schema id as four big-endian bytes, then the record body:
 strings are a zigzag varint byte length and UTF-8 bytes, an enum is the zigzag varint of its
 symbol index, and a nullable string is the varint union branch (0 null, 1 string) followed by
-the string. Encoding and decoding are plain column expressions, so they run in the JVM; no
-codec library or Python runs per row.
+the string. Encoding is a plain column expression, so it runs in the JVM. ``records`` decodes messages and
+encodes records of any other type.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ from pentaplex.functions.domain import SERVERS
 
 MAX_VARINT_BYTES = 10
 
+# The record type of a download request, as it is registered.
+REQUEST_SCHEMA = json.dumps({"type": "record", "name": "StartDownload", "fields": [
+    {"name": "riotId", "type": "string"},
+    {"name": "server", "type": {"type": "enum", "name": "Server", "symbols": SERVERS}},
+    {"name": "userId", "type": "string"}, {"name": "puuid", "type": ["null", "string"]}]})
+
 
 def _shr(x: Column, bits: Column) -> Column:
     return F.call_function("shiftright", x, bits)
@@ -26,14 +34,15 @@ def _shl(x: Column, bits: Column) -> Column:
 
 
 def varint(v: Column) -> Column:
-    """Varint bytes (7 bits per byte, low group first) of a non-negative bigint column (< 2^63)."""
+    """Varint bytes (7 bits per byte, low group first) of a bigint column, taken as unsigned."""
     x = v.cast("bigint")
     groups = F.lit(1)
     for k in range(1, MAX_VARINT_BYTES - 1):
         groups = groups + (x >= F.lit(1 << (7 * k))).cast("int")
+    groups = F.when(x < 0, MAX_VARINT_BYTES).otherwise(groups)
 
     def byte(i: Column) -> Column:
-        low7 = _shr(x, i * 7).bitwiseAND(F.lit(127))
+        low7 = F.call_function("shiftrightunsigned", x, i * 7).bitwiseAND(F.lit(127))
         return low7.bitwiseOR(F.when(i < groups - 1, F.lit(128)).otherwise(F.lit(0)))
 
     text = F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(""),
@@ -47,15 +56,14 @@ def zigzag(n: Column) -> Column:
     return _shl(x, F.lit(1)).bitwiseXOR(_shr(x, F.lit(63)))
 
 
-def unzigzag(z: Column) -> Column:
-    """Inverse of ``zigzag``."""
-    return F.call_function("shiftrightunsigned", z, F.lit(1)).bitwiseXOR(-(z.bitwiseAND(F.lit(1))))
+def avro_bytes(raw: Column) -> Column:
+    """Bytes with their length in front."""
+    return F.concat(varint(zigzag(F.octet_length(raw))), raw)
 
 
 def avro_string(s: Column) -> Column:
     """Length-prefixed UTF-8 bytes of a string."""
-    raw = F.encode(s, "UTF-8")
-    return F.concat(varint(zigzag(F.octet_length(raw))), raw)
+    return avro_bytes(F.encode(s, "UTF-8"))
 
 
 def server_index(server: Column) -> Column:
@@ -84,129 +92,3 @@ def encode_requests(requests: DataFrame, schema_id: int = 1) -> DataFrame:
     body = request_body(F.col("riot_id"), F.col("server"), F.col("user_id"), F.col("puuid"))
     return requests.select("seq", frame(F.lit(schema_id), body).alias("value"),
                            F.when(body.isNull(), "unknown_symbol").alias("reason"))
-
-
-# --- decoding -------------------------------------------------------------------------------
-
-def byte_values(b: Column) -> Column:
-    """The bytes of a binary column as an array of ints 0-255."""
-    h = F.hex(b)
-    n = F.octet_length(b)
-    return F.when(n > 0, F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.conv(F.call_function("substring", h, i * 2 + 1, F.lit(2)), 16, 10).cast("int"))
-    ).otherwise(F.array().cast("array<int>"))
-
-
-# Body layout of a request record: field kinds in order; the union's string branch is field 4.
-_STRING, _ENUM, _UNION = "string", "enum", "union"
-_FIELDS = [_STRING, _ENUM, _STRING, _UNION, _STRING]
-_DONE = len(_FIELDS)
-_STATE = ["fld", "reading", "v", "sh", "rem", "s0", "l0", "e1", "s2", "l2", "u3", "s4", "l4",
-          "err", "extra"]
-
-
-def _step(acc, byte: Column, i: Column) -> Column:
-    """Consume one body byte: a varint byte, or a byte of the current string.
-
-    Each state field is updated by its own small expression, which keeps the whole step a
-    few hundred expression nodes however many fields the record has.
-    """
-    fld, v, sh, rem = acc["fld"], acc["v"], acc["sh"], acc["rem"]
-    active = ~acc["err"] & (fld != _DONE)
-    v_new = v.bitwiseOR(_shl(byte.bitwiseAND(F.lit(127)).cast("bigint"), sh))
-    z = unzigzag(v_new)
-    fin = active & acc["reading"] & (byte < 128)
-    cont = active & acc["reading"] & (byte >= 128)
-    skip = active & ~acc["reading"]
-    is_str = fld.isin(0, 2, 4)
-    nxt = F.when(fld == 0, F.lit(1)).when(fld == 2, F.lit(3)).otherwise(F.lit(_DONE))
-
-    def at(k: int) -> Column:
-        return fin & (fld == k)
-
-    err = (acc["err"] | (fin & is_str & (z < 0)) | (at(3) & ~z.isin(0, 1))
-           | (cont & (sh >= 63)))
-    new_fld = (F.when(fin & is_str & (z == 0), nxt).when(at(1), F.lit(2))
-               .when(at(3) & (z == 0), F.lit(_DONE)).when(at(3) & (z == 1), F.lit(4))
-               .when(skip & (rem == 1), nxt).otherwise(fld))
-    reading = (F.when(fin & is_str & (z > 0), F.lit(False)).when(skip & (rem == 1), F.lit(True))
-               .otherwise(acc["reading"]))
-    fields = {
-        "fld": new_fld,
-        "reading": reading,
-        "v": F.when(cont, v_new).when(fin, F.lit(0).cast("bigint")).otherwise(v),
-        "sh": F.when(cont, sh + 7).when(fin, F.lit(0)).otherwise(sh),
-        "rem": F.when(fin & is_str & (z > 0), z).when(skip, rem - 1).otherwise(rem),
-        "s0": F.when(at(0), i + 1).otherwise(acc["s0"]), "l0": F.when(at(0), z).otherwise(acc["l0"]),
-        "e1": F.when(at(1), z).otherwise(acc["e1"]),
-        "s2": F.when(at(2), i + 1).otherwise(acc["s2"]), "l2": F.when(at(2), z).otherwise(acc["l2"]),
-        "u3": F.when(at(3), z).otherwise(acc["u3"]),
-        "s4": F.when(at(4), i + 1).otherwise(acc["s4"]), "l4": F.when(at(4), z).otherwise(acc["l4"]),
-        "err": err,
-        "extra": acc["extra"] | (~acc["err"] & (fld == _DONE)),
-    }
-    return F.struct(*[fields[k].alias(k) for k in _STATE])
-
-
-def parse_request_body(body: Column) -> Column:
-    """Field offsets of a request body: struct(ok, s0, l0, e1, s2, l2, u3, s4, l4).
-
-    ``s*`` are 0-based byte offsets and ``l*`` byte lengths of the strings; ``e1`` is the
-    enum index and ``u3`` the union branch. ok means the body decodes exactly.
-    """
-    arr = byte_values(body)
-    zero = F.lit(0).cast("bigint")
-    none = F.lit(None).cast("bigint")
-    start = F.struct(F.lit(0).alias("fld"), F.lit(True).alias("reading"), zero.alias("v"),
-                     F.lit(0).alias("sh"), zero.alias("rem"),
-                     *[none.alias(k) for k in ["s0", "l0", "e1", "s2", "l2", "u3", "s4", "l4"]],
-                     F.lit(False).alias("err"), F.lit(False).alias("extra"))
-    indexed = F.transform(arr, lambda b, i: F.struct(b.alias("b"), i.cast("bigint").alias("i")))
-    end = F.aggregate(indexed, start, lambda acc, x: _step(acc, x["b"], x["i"]))
-    ok = (end["fld"] == _DONE) & end["reading"] & ~end["err"] & ~end["extra"]
-    return F.struct(ok.alias("ok"), *[end[k].alias(k) for k in
-                                      ["s0", "l0", "e1", "s2", "l2", "u3", "s4", "l4"]])
-
-
-def decode_requests(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Decode framed request messages: offset, the four fields, and reason.
-
-    reason is 'short' under five bytes, 'unknown_schema' for an id the registry lacks,
-    'bad_body' when the body does not decode exactly, else null.
-    ``messages`` has offset and value; ``registry`` has schema_id.
-    """
-    ids = registry.select(F.col("schema_id").cast("bigint").alias("_sid"),
-                          F.lit(True).alias("_known")).dropDuplicates(["_sid"])
-    framed = messages.withColumn(
-        "_sid", F.when(F.octet_length("value") >= 5,
-                       F.conv(F.hex(F.substring("value", 2, 4)), 16, 10).cast("bigint")))
-    framed = framed.join(ids, "_sid", "left")
-    body = F.when(F.col("_known").isNotNull(), F.substr(F.col("value"), F.lit(6)))
-    rows = framed.withColumn("_b", body).withColumn("_p", parse_request_body(F.col("_b")))
-
-    def text(start: str, length: str) -> Column:
-        raw = F.call_function("substring", F.col("_b"), F.col(f"_p.{start}") + 1,
-                              F.col(f"_p.{length}"))
-        return F.when(F.col(f"_p.{length}") == 0, F.lit("")).otherwise(
-            F.when(F.is_valid_utf8(raw.cast("string")), raw.cast("string")))
-
-    rows = rows.withColumns({
-        "_riot": text("s0", "l0"), "_user": text("s2", "l2"),
-        "_puuid": F.when(F.col("_p.u3") == 1, text("s4", "l4")),
-    })
-    good = F.coalesce(
-        F.col("_p.ok") & F.col("_p.e1").between(0, len(SERVERS) - 1)
-        & F.col("_riot").isNotNull() & F.col("_user").isNotNull()
-        & ((F.col("_p.u3") == 0) | F.col("_puuid").isNotNull()), F.lit(False))
-    reason = (F.when(F.octet_length("value") < 5, "short")
-              .when(F.col("_known").isNull(), "unknown_schema")
-              .when(~good, "bad_body"))
-    servers = F.array(*[F.lit(s) for s in SERVERS])
-    return rows.select(
-        "offset",
-        F.when(good, F.col("_riot")).alias("riot_id"),
-        F.when(good, F.get(servers, F.col("_p.e1").cast("int"))).alias("server"),
-        F.when(good, F.col("_user")).alias("user_id"),
-        F.when(good, F.col("_puuid")).alias("puuid"),
-        reason.alias("reason"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "download_requests": "riot_id STRING, server STRING, user_id STRING, puuid STRING, "
@@ -29,6 +30,9 @@ SCHEMAS = {
     "metric_events": "ts TIMESTAMP, player STRING, position STRING, champion STRING, "
                      "metric DOUBLE, seq BIGINT",
     "dump_lines": "file_name STRING, line_no INT, line BINARY",
+    "download_attempts": "user_id STRING, puuid STRING, match_id STRING, data_type STRING, attempt INT, "
+                         "attempted_at TIMESTAMP, http_status INT, retry_after_s INT, error STRING",
+    "topic_log": "seq BIGINT, topic STRING, landed_at TIMESTAMP, key BINARY, value BINARY",
 }
 
 
@@ -55,3 +59,14 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
+
+
+def read_once(spark: SparkSession, data_dir: str, name: str, key: str = "seq") -> DataFrame:
+    """A landed table with one row for each ``key``; rows that share a key must be copies.
+
+    Only keys and row positions are shuffled to find the copies, so wide values stay where they are read.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = read_table(spark, data_dir, name).withColumn("place", place)
+    copied = placed.groupBy(key).agg(F.count("*").alias("copies"), F.min("place").alias("kept")).filter("copies > 1")
+    return placed.join(copied.select(key, "kept"), key, "left").filter("kept is null or place = kept").drop("place", "kept")

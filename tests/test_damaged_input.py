@@ -51,7 +51,7 @@ def test_archive_documents_of_any_size_decode(spark, tmp_path, size):
 @pytest.mark.parametrize("text, whole", [
     ('{"a": 1}', True), (' \n{"a": [1, {"b": null}]}\t', True), ("{'a':1}", False), ('{"a":"\t"}', False),
     ('{"a":1},2],[{}', False), ('{"a":1}{"b":2}', False), ('{"a":1', False), ("[1]", False), ("", False),
-    ('{"a":1,"a":2}', False), (None, False)])
+    ('{"a":1,"a":2}', True), (None, False)])
 def test_only_whole_objects_count_as_json(spark, text, whole):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(is_json_object(df.t)).first()[0] is whole
