@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pentaplex.functions.domain import valid_match_id
+from pentaplex.operators.acquisition import ranked_history
 
 
 def validate_match_ids(commands: DataFrame) -> DataFrame:
@@ -62,9 +63,10 @@ def insert_matches(catalog: DataFrame, commands: DataFrame):
     return outcomes.select("cmd_seq", "match_id", "outcome"), catalog.unionByName(added)
 
 
-def referenced_ids(links: DataFrame) -> DataFrame:
-    """Match ids that some player-match link still points at."""
-    return links.select("match_id").distinct().withColumn("referenced", F.lit(True))
+def referenced_ids(links: DataFrame, commands: DataFrame) -> DataFrame:
+    """Match ids of the commands that some player-match link still points at."""
+    return (links.select("match_id").join(commands.select("match_id"), "match_id", "left_semi")
+            .distinct().withColumn("referenced", F.lit(True)))
 
 
 def delete_matches(catalog: DataFrame, commands: DataFrame, links: DataFrame):
@@ -75,7 +77,7 @@ def delete_matches(catalog: DataFrame, commands: DataFrame, links: DataFrame):
     """
     deletes = commands.filter(F.col("action") == "delete")
     joined = (deletes.join(_stored(catalog), "match_id", "left")
-              .join(referenced_ids(links), "match_id", "left"))
+              .join(referenced_ids(links, deletes), "match_id", "left"))
     removable = F.col("stored").isNotNull() & F.col("referenced").isNull()
     first = (joined.filter(valid_match_id(F.col("match_id")) & removable)
              .groupBy("match_id").agg(F.min("cmd_seq").alias("first_seq")))
@@ -141,7 +143,7 @@ def apply_commands(catalog: DataFrame, commands: DataFrame, links: DataFrame,
     """
     valid = valid_match_id(F.col("match_id"))
     rows = (commands.join(_stored(catalog), "match_id", "left")
-            .join(referenced_ids(links), "match_id", "left")
+            .join(referenced_ids(links, commands), "match_id", "left")
             .withColumn("_valid", valid)
             .withColumn("init_exists", F.col("stored").isNotNull())
             .withColumn("_gk", F.struct("match_id"))
@@ -233,7 +235,7 @@ def match_players(catalog: DataFrame, commands: DataFrame, links: DataFrame) ->
     for an unknown id, invalid_id for a malformed one."""
     ids = (commands.filter((F.col("action") == "lookup") & F.col("match_id").isNotNull())
            .select("match_id").distinct())
-    players = (links.select("match_id", "puuid").distinct().groupBy("match_id")
+    players = (links.select("match_id", "puuid").join(ids, "match_id", "left_semi").distinct().groupBy("match_id")
                .agg(F.sort_array(F.collect_list("puuid")).alias("linked")))
     joined = ids.join(_stored(catalog), "match_id", "left").join(players, "match_id", "left")
     valid = valid_match_id(F.col("match_id"))
@@ -251,3 +253,22 @@ def player_matches(players: DataFrame, links: DataFrame, catalog: DataFrame) ->
             .join(known, "puuid", "left_semi")
             .join(catalog.select("match_id", "status"), "match_id")
             .select("puuid", "match_id", "status"))
+
+
+def refresh_catalog(catalog: DataFrame, history: DataFrame, latest: DataFrame) -> DataFrame:
+    """The catalog brought up to date: match_id, status and the players of each match.
+
+    ``latest`` has the latest pair of each processed match. A queued match with a pair becomes
+    downloaded; any other stored status stays. Listed ranked matches and processed ones that the catalog lacks
+    are added. Players come from the pair's summary and from every match list. Doing it again changes nothing.
+    """
+    paired = latest.select("match_id", F.lit(True).alias("paired"))
+    known = _stored(catalog).select("match_id", "stored_status").join(paired, "match_id", "full")
+    matches = known.join(ranked_history(history).select("match_id").distinct(), "match_id", "full")
+    status = (F.when(F.col("stored_status").isNull(), F.when(F.col("paired"), "DOWNLOADED").otherwise("QUEUED"))
+              .when((F.col("stored_status") == "QUEUED") & F.col("paired"), "DOWNLOADED").otherwise(F.col("stored_status")))
+    named = latest.select("match_id", F.explode("summary.participants.puuid").alias("puuid"))
+    players = (history.select("match_id", "puuid").unionByName(named).filter("puuid is not null").distinct()
+               .groupBy("match_id").agg(F.sort_array(F.collect_list("puuid")).alias("puuids")))
+    return matches.filter("match_id is not null").join(players, "match_id", "left").select(
+        "match_id", status.alias("status"), F.coalesce("puuids", F.array().cast("array<string>")).alias("puuids"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pentaplex.functions.domain import DATA_TYPES
+from pentaplex.functions.json import is_json_object
 from pentaplex.operators.acquisition import classify_attempts, expand_types, ranked_history
 
 
@@ -58,3 +59,29 @@ def download_progress(requests: DataFrame, history: DataFrame, deliveries: DataF
         .when((tasks_n > 0) & (delivered_n == tasks_n), "COMPLETED")
         .otherwise("PROCESSING").alias("status"),
         "failure_reason")
+
+
+def missing_documents(history: DataFrame, deliveries: DataFrame, attempts: DataFrame, since_s: int) -> DataFrame:
+    """Documents that listed ranked matches since ``since_s`` still lack: match_id, data_type, cause and players.
+
+    A document is there if some delivery of exactly that match and type holds a JSON object. The cause is the
+    first that holds: ``damaged`` (only unusable documents landed), ``lost`` (fetched, but never landed), ``failed``
+    (tried in vain) or ``never_tried``. ``players`` counts those whose match list has the match.
+    """
+    listed = ranked_history(history).filter(F.col("started_s") >= since_s).select("match_id").distinct()
+    key = ["match_id", "data_type"]
+    # Documents are judged where they are read; only one flag per match and type is shuffled.
+    landed = deliveries.filter(F.col("data_type").isin(DATA_TYPES)).groupBy(*key).agg(
+        F.max(is_json_object(F.col("data"))).alias("usable"))
+    tried = attempts.groupBy(*key).agg(F.coalesce(F.max(F.col("http_status") == 200), F.lit(False)).alias("fetched"))
+    missing = expand_types(listed).join(landed, key, "left").filter("usable is null or not usable").join(tried, key, "left")
+    players = history.select("match_id", "puuid").distinct().groupBy("match_id").agg(F.count("puuid").alias("players"))
+    cause = (F.when(F.col("usable").isNotNull(), "damaged").when(F.col("fetched"), "lost")
+             .when(F.col("fetched").isNotNull(), "failed").otherwise("never_tried"))
+    return missing.select(*key, cause.alias("cause")).join(players, "match_id")
+
+
+def repair_tasks(missing: DataFrame, history: DataFrame) -> DataFrame:
+    """One new download task for each missing document, on behalf of one player whose list has the match."""
+    player = history.groupBy("match_id").agg(F.min("puuid").alias("puuid"))
+    return missing.join(player, "match_id").select("puuid", "match_id", "data_type")

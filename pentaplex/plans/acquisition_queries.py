@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from pentaplex.functions.domain import SERVERS
 from pentaplex.operators import acquisition as aq
+from pentaplex.operators import progress
 from pentaplex.session import run_dir
 from pentaplex.sources.tables import read_table
 
 UTC = dt.timezone.utc
 # Default "now" of a planning run, and of month-task planning.
 PLAN_AS_OF = dt.datetime(2025, 1, 1, tzinfo=UTC)
+# Documents of earlier matches are not repaired.
+REPAIR_SINCE = dt.datetime(2024, 7, 1, tzinfo=UTC)
 # Default time of status events.
 STATUS_AS_OF = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -150,8 +153,7 @@ def enqueue_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pentaplex.operators.progress import download_progress as progress
-    return progress(_requests(spark, data_dir), read_table(spark, data_dir, "match_history"),
+    return progress.download_progress(_requests(spark, data_dir), read_table(spark, data_dir, "match_history"),
                     read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "fetch_log"))
 
 
@@ -197,3 +199,18 @@ def download_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     return spark.read.parquet(os.path.join(out_dir, "download_tasks")).select(
         "user_id", "puuid", "match_id", "data_type")
+
+
+def repair_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None, since=REPAIR_SINCE) -> DataFrame:
+    """Finds listed ranked matches that lack a usable summary or timeline, and why.
+
+    Writes them to ``missing``, and a new download task for each missing document to ``download_tasks``.
+    """
+    out_dir = out_dir or run_dir(spark, "repair_downloads")
+    history = read_table(spark, data_dir, "match_history")
+    path = os.path.join(out_dir, "missing")
+    progress.missing_documents(history, read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "download_attempts"),
+                               int(since.timestamp())).write.parquet(path)
+    missing = spark.read.parquet(path)
+    progress.repair_tasks(missing, history).write.parquet(os.path.join(out_dir, "download_tasks"))
+    return missing

@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pentaplex.operators import catalog as cat
+from pentaplex.operators.match_stats import MatchDocuments
 from pentaplex.session import run_dir
 from pentaplex.sources.tables import read_table
 
@@ -73,3 +75,19 @@ def player_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.player_matches(read_table(spark, data_dir, "accounts"),
                               read_table(spark, data_dir, "match_history"),
                               read_table(spark, data_dir, "match_catalog"))
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Brings match statuses and player links up to date with match lists and processed documents.
+
+    Writes the new version as two tables, ``match_catalog`` and ``player_match``.
+    """
+    out_dir = out_dir or run_dir(spark, "refresh_catalog")
+    latest = MatchDocuments(read_table(spark, data_dir, "deliveries"), out_dir).latest(shared=True)
+    path = os.path.join(out_dir, "refreshed")
+    cat.refresh_catalog(read_table(spark, data_dir, "match_catalog"), read_table(spark, data_dir, "match_history"),
+                        latest).write.parquet(path)
+    refreshed = spark.read.parquet(path)
+    write_version(refreshed.select("match_id", "status"), out_dir)
+    refreshed.select("match_id", F.explode("puuids").alias("puuid")).write.parquet(os.path.join(out_dir, "player_match"))
+    return refreshed
