@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pentaplex.session import run_dir
+from pentaplex.sources.records import registered_schemas
 from pentaplex.sources.tables import read_table, stream_table, table_path
-from pentaplex.streaming import jobs
+from pentaplex.streaming import jobs, topic_jobs
 
 UTC = dt.timezone.utc
 STATUS_AS_OF = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -66,3 +67,9 @@ def plan_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def publish_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return jobs.publish_stats(spark, _stream(spark, data_dir, "deliveries"),
                               out_dir or run_dir(spark, "publish_stats"))
+
+
+def match_topics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    schemas = registered_schemas(read_table(spark, data_dir, "topic_log"))
+    return topic_jobs.match_topics_stream(spark, _stream(spark, data_dir, "topic_log"), schemas,
+                                          out_dir or run_dir(spark, "match_topics_stream"))

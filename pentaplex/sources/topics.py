@@ -57,3 +57,9 @@ def write_topic(messages: DataFrame, topic: str, checkpoint: str,
         return (writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
                 .option("topic", topic).start())
     return writer.format("parquet").start(os.path.join(root, topic))
+
+
+def write_batch(messages: DataFrame, topic: str, root: str, batch_id: int) -> None:
+    """Append one micro-batch of messages to a file topic. Written again, the batch takes its own place,
+    so a stream that stops between two topics leaves no message twice."""
+    messages.write.mode("overwrite").parquet(os.path.join(root, topic, f"batch={batch_id:010d}"))

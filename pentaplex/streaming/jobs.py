@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaplex.functions.domain import DATA_TYPES, month_label
@@ -23,8 +25,30 @@ from pentaplex.operators import deliveries as dl
 from pentaplex.operators import metrics as mt
 from pentaplex.operators import outputs as out
 from pentaplex.operators.match_stats import participants, player_match_stats
-from pentaplex.operators.player_stats import kda
-from pentaplex.streaming.pairing import pair_stream
+from pentaplex.streaming.pairing import PAIR_SCHEMA, pair_stream
+from pentaplex.streaming.versions import VersionedTable
+
+
+# State lives in RocksDB, on disk and not on the heap. Batches without data are left out: a stream with
+# timers would never run out of them.
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Settings that a query takes over when it starts, and that the session then gets back."""
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run(stream: DataFrame, out_dir: str, name: str, sink: str | None = None,
@@ -33,10 +57,8 @@ def run(stream: DataFrame, out_dir: str, name: str, sink: str | None = None,
     writer = (stream.writeStream.outputMode(mode)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
               .trigger(availableNow=True))
-    if batch is not None:
-        query = writer.foreachBatch(batch).start()
-    else:
-        query = writer.format("parquet").start(sink)
+    with settings(stream.sparkSession, STREAM_CONF):
+        query = writer.foreachBatch(batch).start() if batch is not None else writer.format("parquet").start(sink)
     query.awaitTermination()
 
 
@@ -45,23 +67,25 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:010d}")
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Current serving rows: for every key, its row from the highest batch."""
-    rows = spark.read.parquet(root)
-    cols = [c for c in rows.columns if c not in keys + ["batch"]]
-    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("r"))
-            .select(*keys, "r.*"))
+def checked_documents(tagged: DataFrame, out_dir: str, payload: Column | None = None) -> DataFrame:
+    """Land a stream of deliveries and stream its valid documents from there: match_id, seq, data_type, payload.
 
+    ``tagged`` has a ``reason`` for rows that can't be paired; these go to ``rejects``. The source is read and
+    checked once, whatever is done with the documents. By default they have no payload.
+    """
+    spark, checked = tagged.sparkSession, os.path.join(out_dir, "checked")
+    payload = F.lit(None).cast("string") if payload is None else payload
 
-def tagged_deliveries(stream: DataFrame) -> DataFrame:
-    """Streamed deliveries with their quarantine reason (null for rows that enter pairing)."""
-    return dl.quarantine(stream)
-
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.filter("reason is not null").write.mode("overwrite").parquet(batch_path(os.path.join(out_dir, "rejects"), batch_id))
+        batch.filter("reason is null").select("match_id", "seq", "data_type", payload.alias("payload")).write.mode("overwrite").parquet(batch_path(checked, batch_id))
+        batch.unpersist()
 
-def write_rejects(tagged: DataFrame, out_dir: str) -> None:
-    """Quarantined rows, with their reason, to an exactly-once parquet sink."""
-    run(tagged.filter(F.col("reason").isNotNull()), out_dir, "rejects",
-        sink=os.path.join(out_dir, "rejects"))
+    schema = "match_id string, seq bigint, data_type string, payload string"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(checked)
+    run(tagged, out_dir, "checked", batch=per_batch)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(checked)
 
 
 def keep_late(pairs: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
@@ -71,11 +95,6 @@ def keep_late(pairs: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     return pairs.filter("reason is null").drop("reason")
 
 
-def _valid(tagged: DataFrame, payload) -> DataFrame:
-    return (tagged.filter(F.col("reason").isNull())
-            .select("match_id", "seq", "data_type", payload.alias("payload")))
-
-
 def reduced_payload():
     """Reduced JSON of a valid document: declared summary or timeline fields only."""
     return F.when(F.col("data_type") == "POSTMATCH", F.to_json(parse_summary(F.col("data")))) \
@@ -88,11 +107,9 @@ def pair_documents_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
 
     Documents that came too late to be paired are in the ``pairs`` table with the reason ``late``.
     """
-    tagged = tagged_deliveries(stream)
-    write_rejects(tagged, out_dir)
-    pairs = pair_stream(_valid(tagged, F.lit(None).cast("string")), ttl_ms)
+    pairs = pair_stream(checked_documents(dl.quarantine(stream), out_dir), ttl_ms)
     sink = os.path.join(out_dir, "pairs")
-    run(pairs.drop("summary", "timeline"), out_dir, "pairs", sink=sink)
+    run(pairs.drop("summary", "timeline", "replaced"), out_dir, "pairs", sink=sink)
     return spark.read.schema("match_id string, pair_seq bigint, summary_seq bigint, timeline_seq bigint, "
                              "reason string").parquet(sink).filter("reason is null").drop("reason")
 
@@ -107,9 +124,7 @@ def _matches_of(pairs: DataFrame) -> DataFrame:
 def process_matches_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """Validate, pair, then per micro-batch write archive records and the player, team and game
     records of each match's newest pair. Returns (match_id, kind, pairs) over all batches."""
-    tagged = tagged_deliveries(stream)
-    write_rejects(tagged, out_dir)
-    pairs = pair_stream(_valid(tagged, reduced_payload()))
+    pairs = pair_stream(checked_documents(dl.quarantine(stream), out_dir, reduced_payload()))
     archive_root = os.path.join(out_dir, "archive")
     records_root = os.path.join(out_dir, "records")
 
@@ -151,9 +166,7 @@ def hourly_pair_files(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
     """Every pair as one JSON line {matchId, POSTMATCH, BYTIME} in 'yyyy-MM-dd--HH' folders of
     the writing hour. A replayed batch whose lines are already committed is skipped. Returns
     the lines read back: match_id, postmatch, bytime (documents as JSON text)."""
-    tagged = tagged_deliveries(stream)
-    write_rejects(tagged, out_dir)
-    pairs = pair_stream(_valid(tagged, F.col("data")))
+    pairs = pair_stream(checked_documents(dl.quarantine(stream), out_dir, F.col("data")))
     root = os.path.join(out_dir, "hourly")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -178,14 +191,14 @@ def latest_status_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -
     touched into the serving table. Returns the current serving rows."""
     latest = stream.groupBy("user_id").agg(
         F.max_by(F.struct("status", "ts", "failure_reason", "seq"), "seq").alias("r"))
-    root = os.path.join(out_dir, "serving")
+    serving = VersionedTable(spark, os.path.join(out_dir, "serving"), "user_id string, status string, ts timestamp, "
+                             "failure_reason string, seq bigint", ["user_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("user_id", "r.*").write.mode("overwrite").parquet(batch_path(root, batch_id))
+        serving.merge(batch_id, batch.select("user_id", "r.*").persist())
 
     run(latest, out_dir, "latest_status", batch=per_batch, mode="update")
-    return latest_per_key(spark, root, ["user_id"]).select(
-        "user_id", "status", "ts", "failure_reason", "seq")
+    return serving.read()
 
 
 def monthly_average_stream(spark: SparkSession, stream: DataFrame, out_dir: str, as_of) -> DataFrame:
@@ -195,52 +208,54 @@ def monthly_average_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
               .dropDuplicates(["seq"])
               .withColumn("month", month_label(F.unix_seconds("ts"))))
     agg = events.groupBy(*mt.GROUP).agg(F.sum("metric").alias("total"), F.count("*").alias("n"))
-    root = os.path.join(out_dir, "serving")
+    group = ", ".join(f"{c} string" for c in mt.GROUP)
+    serving = VersionedTable(spark, os.path.join(out_dir, "serving"),
+                             f"{group}, n bigint, total double, average double, route string", mt.GROUP)
     live = os.path.join(out_dir, "live")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*mt.GROUP, "n", "total", (F.col("total") / F.col("n")).alias("average"),
                             mt.route_month(F.col("month"), as_of).alias("route")).persist()
-        rows.write.mode("overwrite").parquet(batch_path(root, batch_id))
+        serving.merge(batch_id, rows)
         rows.filter(F.col("route") == "current").write.mode("overwrite").parquet(
             batch_path(live, batch_id))
         rows.unpersist()
 
     run(agg, out_dir, "monthly_average", batch=per_batch, mode="update")
-    current = spark.read.parquet(root)
-    keyed = current.withColumn("_k", F.struct(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in mt.GROUP]))
-    best = keyed.groupBy("_k").agg(F.max_by(F.struct(*mt.GROUP, "n", "total", "average", "route"),
-                                            "batch").alias("r"))
-    return best.select("r.*")
+    return serving.read()
 
 
 def player_stats_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """Monthly KDA and win rate per player, updated as pairs arrive. Returns the current rows.
 
-    Each batch adds its matches' player rows to ``contributions``. A match counts by its latest pair,
-    so a player whom a newer summary no longer names loses it. Only the players and months of matches
-    in the batch are computed again; one left without matches gets a row with 0, which hides it.
+    Sums are kept per player and month. A match counts by its latest pair, so each pair adds its players'
+    figures and takes back those of the match's pair before it. Players without an id share a row.
     """
-    pairs = pair_stream(_valid(tagged_deliveries(stream), reduced_payload()))
-    contributions, root = os.path.join(out_dir, "contributions"), os.path.join(out_dir, "serving")
-    group = ["puuid", "month"]
+    pairs = pair_stream(checked_documents(dl.quarantine(stream), out_dir, reduced_payload()), keep_summary=True)
+    group, sums = ["puuid", "month"], ["matches", "wins", "kills", "deaths", "assists"]
+    serving = VersionedTable(spark, os.path.join(out_dir, "serving"), "puuid string, month string, "
+                             + ", ".join(f"{c} bigint" for c in sums), group)
+
+    def figures(summaries: DataFrame, sign: int) -> DataFrame:
+        rows = participants(summaries.select("match_id", "pair_seq", parse_summary(F.col("summary")).alias("summary")))
+        one = {"matches": F.lit(1), "wins": F.coalesce(F.col("win"), F.lit(False)).cast("int")}
+        return rows.select(*group, *[(sign * one.get(c, F.coalesce(c, F.lit(0)))).cast("bigint").alias(c) for c in sums])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        participants(_matches_of(keep_late(batch, out_dir, batch_id))).select(
-            *group, "match_id", "pair_seq", "win", "kills", "deaths", "assists").write.mode(
-            "overwrite").parquet(batch_path(contributions, batch_id))
-        rows = spark.read.parquet(contributions).filter(F.col("batch") <= batch_id)
-        changed = rows.filter(F.col("batch") == batch_id).select("match_id").distinct()
-        touched = rows.join(changed, "match_id", "left_semi").select(*group).distinct()
-        newest = rows.groupBy("match_id").agg(F.max("pair_seq").alias("pair_seq"))
-        current = rows.join(touched, group, "left_semi").join(newest, ["match_id", "pair_seq"], "left_semi")
-        stats = current.groupBy(*group).agg(F.count("*").alias("matches"), F.count_if("win").alias("wins"),
-                                            kda(F.col("kills"), F.col("deaths"), F.col("assists")).alias("kda"))
-        touched.join(stats, group, "left").na.fill(0, ["matches", "wins"]).write.mode("overwrite").parquet(
-            batch_path(root, batch_id))
+        pairs = keep_late(batch.persist(), out_dir, batch_id)
+        before = pairs.filter("replaced is not null").withColumn("summary", F.col("replaced"))
+        changes = figures(pairs, 1).unionByName(figures(before, -1)).groupBy(*group).agg(
+            *[F.sum(c).alias(c) for c in sums]).persist()
+        touched = serving.before(batch_id).join(changes.select(*[F.col(c).alias(f"its_{c}") for c in group]),
+                            [F.col(c).eqNullSafe(F.col(f"its_{c}")) for c in group], "left_semi")
+        now = touched.unionByName(changes).groupBy(*group).agg(*[F.sum(c).alias(c) for c in sums])
+        serving.merge(batch_id, now.filter("matches > 0"), keys=changes)
+        changes.unpersist()
+        batch.unpersist()
 
     run(pairs, out_dir, "player_stats", batch=per_batch)
-    return latest_per_key(spark, root, group).filter("matches > 0").select(*group, "matches", "wins", "kda")
+    return serving.read().select(*group, "matches", "wins", (
+        (F.col("kills") + F.col("assists")) / F.greatest("deaths", F.lit(1))).cast("double").alias("kda"))
 
 
 def plan_requests_stream(spark: SparkSession, stream: DataFrame, accounts: DataFrame,
@@ -264,25 +279,33 @@ def plan_requests_stream(spark: SparkSession, stream: DataFrame, accounts: DataF
 
 
 def publish_stats(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
-    """Per-participant match statistics of every pair, stored in two serving stores (a parquet
-    table and a JSON-lines folder) per micro-batch; a replayed batch overwrites its own folders
-    in both. Returns both stores read back, tagged with ``store``."""
-    tagged = tagged_deliveries(stream)
-    pairs = pair_stream(_valid(tagged, reduced_payload()))
-    table_root = os.path.join(out_dir, "stats_table")
-    json_root = os.path.join(out_dir, "stats_jsonl")
+    """Per-participant match statistics, from each match's latest pair, in two serving stores: a parquet table
+    and JSON lines. Returns both stores read back, tagged with ``store``.
+
+    Each batch writes the same version to both. Readers take the last version that both have, so they never
+    disagree, also when a run stops between the two writes.
+    """
+    pairs = pair_stream(checked_documents(dl.quarantine(stream), out_dir, reduced_payload()))
+    schema = player_match_stats(_matches_of(spark.createDataFrame([], PAIR_SCHEMA))).schema
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    stores = {name: VersionedTable(spark, os.path.join(out_dir, f"stats_{name}"), columns, ["match_id"], kind)
+              for name, kind in (("table", "parquet"), ("jsonl", "json"))}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        stats = player_match_stats(_matches_of(keep_late(batch, out_dir, batch_id))).persist()
-        stats.write.mode("overwrite").parquet(batch_path(table_root, batch_id))
-        stats.write.mode("overwrite").option("ignoreNullFields", "false").json(
-            batch_path(json_root, batch_id))
+        pairs = keep_late(batch.persist(), out_dir, batch_id)
+        newest = pairs.groupBy("match_id").agg(F.max("pair_seq").alias("pair_seq"))
+        stats = player_match_stats(_matches_of(pairs.join(newest, ["match_id", "pair_seq"], "left_semi"))).persist()
+        for store in stores.values():
+            store.merge(batch_id, stats, keys=newest)
         stats.unpersist()
+        batch.unpersist()
 
     run(pairs, out_dir, "publish", batch=per_batch)
-    table = spark.read.parquet(table_root)
-    schema = table.drop("batch").schema
-    lines = spark.read.schema(schema).json(json_root)
-    lines = lines.drop("batch") if "batch" in lines.columns else lines
-    return (table.drop("batch").withColumn("store", F.lit("table"))
-            .unionByName(lines.withColumn("store", F.lit("jsonl"))))
+    return read_published(stores)
+
+
+def read_published(stores: dict[str, VersionedTable]) -> DataFrame:
+    """The rows of all stores at the last version that each of them has, tagged with ``store``."""
+    common = set.intersection(*[set(store.versions()) for store in stores.values()])
+    return reduce(DataFrame.unionByName, [store.read(max(common, default=-1)).withColumn("store", F.lit(name))
+                                          for name, store in stores.items()])

@@ -1,10 +1,10 @@
 """Streaming pair-and-clear: keyed two-slot state per match, kept across micro-batches.
 
 State per match is the one document still waiting for its partner (after every arrival at
-most one slot is full) and the seqs applied so far, so copies of a row that arrive again in a
-later batch are ignored. Inside a batch the rows are sorted by seq. A row that arrives in a later
-batch than a higher seq of its match comes too late to be paired in order; it is passed on with the
-reason ``late`` instead of being dropped.
+most one slot is full), the highest seq so far and a list of all seqs. The list is only appended to, and
+only read when a row arrives in a later batch than a higher seq of its match. Such a row is a copy, which is
+ignored, or comes too late to be paired in order; then it is passed on with the reason ``late``. So a
+batch costs as much as its own rows, however long a match's history is.
 Only narrow columns and, when asked, a reduced payload enter the state.
 """
 
@@ -14,71 +14,79 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from pentaplex.functions.domain import SUMMARY, TIMELINE
 
 PAIR_SCHEMA = ("match_id string, pair_seq bigint, summary_seq bigint, timeline_seq bigint, "
-               "summary string, timeline string, reason string")
-STATE_SCHEMA = "held_type string, held_seq bigint, held_payload string, applied array<bigint>"
-_COLUMNS = ["match_id", "pair_seq", "summary_seq", "timeline_seq", "summary", "timeline", "reason"]
+               "summary string, timeline string, reason string, replaced string")
+_COLUMNS = [field.split()[0] for field in PAIR_SCHEMA.split(", ")]
+_SLOT = "newest bigint, held_type string, held_seq bigint, payload string, summary string"
 
 
-def _pair_function(ttl_ms: int | None):
-    def pair_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
+class PairUp(StatefulProcessor):
+    """Pairs the documents of one match. With ``keep_summary`` a pair also carries the summary of
+    the match's pair before it as ``replaced``."""
+
+    def __init__(self, ttl_ms: int | None = None, keep_summary: bool = False):
+        self.ttl_ms, self.keep_summary = ttl_ms, keep_summary
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.slot = handle.getValueState("slot", _SLOT)
+        self.applied = handle.getListState("applied", "seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         (match_id,) = key
-        held_type = held_seq = held_payload = None
-        applied: set[int] = set()
-        if state.exists:
-            held_type, held_seq, held_payload, seqs = state.get
-            applied = set(map(int, seqs))
-        newest = max(applied, default=None)
-        parts = [b[["seq", "data_type", "payload"]] for b in batches if len(b)]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        slots = {}
-        if held_type is not None:
-            slots[held_type] = (held_seq, held_payload)
-        out = []
-        for seq, data_type, payload in rows.itertuples(index=False):
+        newest, held_type, held_seq, payload, last = self.slot.get() if self.slot.exists() else (None,) * 5
+        slots = {held_type: (held_seq, payload)} if held_type else {}
+        arrived = pd.concat([r[["seq", "data_type", "payload"]] for r in rows], ignore_index=True)
+        arrived = arrived.drop_duplicates("seq").sort_values("seq")
+        known: set[int] = set()
+        if newest is not None and len(arrived) and arrived.seq.iloc[0] <= newest:
+            known = {seq for (seq,) in self.applied.get()}
+        out, new = [], []
+        for seq, data_type, document in arrived.itertuples(index=False):
             seq = int(seq)
-            if seq in applied:
+            if seq in known:
                 continue
-            applied.add(seq)
+            new.append((seq,))
             if newest is not None and seq < newest:
-                held = (seq, None, payload, None) if data_type == SUMMARY else (None, seq, None, payload)
-                out.append((match_id, seq, *held, "late"))
+                single = (seq, None, document, None) if data_type == SUMMARY else (None, seq, None, document)
+                out.append((match_id, seq, *single, "late", None))
                 continue
-            slots[data_type] = (seq, payload)
+            slots[data_type] = (seq, document)
             if len(slots) == 2:
-                s, t = slots[SUMMARY], slots[TIMELINE]
-                out.append((match_id, seq, s[0], t[0], s[1], t[1], None))
-                slots = {}
-        held = next(iter(slots.items()), None)
-        state.update((held[0] if held else None, held[1][0] if held else None,
-                      held[1][1] if held else None, sorted(applied)))
-        if ttl_ms is not None:
-            state.setTimeoutDuration(ttl_ms)
-        if out:
-            yield pd.DataFrame(out, columns=_COLUMNS)
+                (s, summary), (t, timeline) = slots[SUMMARY], slots[TIMELINE]
+                out.append((match_id, seq, s, t, summary, timeline, None, last))
+                last, slots = summary if self.keep_summary else None, {}
+        if new:
+            self.applied.appendList(new)
+            held_type, (held_seq, payload) = next(iter(slots.items()), (None, (None, None)))
+            self.slot.update((max(new[-1][0], newest or 0), held_type, held_seq, payload, last))
+        if self.ttl_ms:
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.ttl_ms)
+        yield pd.DataFrame(out, columns=_COLUMNS, dtype=object)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.slot.clear()
+        self.applied.clear()
+        yield pd.DataFrame([], columns=_COLUMNS, dtype=object)
 
-    return pair_group
+    def close(self) -> None:
+        pass
 
 
-def pair_stream(valid: DataFrame, ttl_ms: int | None = None) -> DataFrame:
+def pair_stream(valid: DataFrame, ttl_ms: int | None = None, keep_summary: bool = False) -> DataFrame:
     """Pairs of a stream of valid arrivals (match_id, seq, data_type, payload).
 
     Output: match_id, pair_seq, summary_seq, timeline_seq and the two payloads. Each pair is
     emitted once, in append mode. Rows with a ``reason`` are no pairs but single documents that came
-    too late; ``pair_seq`` is then their own seq. With ``ttl_ms`` a half-complete match is dropped after that
-    long without arrivals (processing time); by default halves wait forever.
+    too late; ``pair_seq`` is then their own seq. With ``ttl_ms`` a match is forgotten after that
+    long without arrivals (processing time), checked whenever a batch has data; by default halves wait forever.
     """
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if ttl_ms else GroupStateTimeout.NoTimeout
-    return (valid.select("match_id", "seq", "data_type", "payload")
-            .groupBy("match_id")
-            .applyInPandasWithState(_pair_function(ttl_ms), PAIR_SCHEMA, STATE_SCHEMA,
-                                    "append", timeout))
+    return (valid.select("match_id", "seq", "data_type", "payload").groupBy("match_id")
+            .transformWithStateInPandas(PairUp(ttl_ms, keep_summary), PAIR_SCHEMA, "Append",
+                                        "ProcessingTime" if ttl_ms else "None"))

@@ -97,7 +97,7 @@ def test_pairing_rule_on_every_split(spark, tmp_path):
                .parquet(str(folder)))
         pairs = pair_stream(src.withColumn("payload", F.lit(None).cast("string")))
         out = str(tmp_path / f"out{cut}")
-        jobs.run(pairs.drop("summary", "timeline", "reason"), out, "p", sink=os.path.join(out, "pairs"))
+        jobs.run(pairs.drop("summary", "timeline", "reason", "replaced"), out, "p", sink=os.path.join(out, "pairs"))
         got = {tuple(r) for r in spark.read.parquet(os.path.join(out, "pairs")).collect()}
         assert got == want, cut
 
