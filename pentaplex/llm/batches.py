@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pentaplex.session import run_dir
 
@@ -52,8 +53,7 @@ def map_rows(docs: DataFrame, text_col: str, made: str,
             for part in slices(batch, at):
                 yield pa.record_batch([*part.columns, function(part.column(at))], [*names, "made"])
 
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema)
-    return plain.mapInArrow(run, f"{kinds}, made {made}").select(
+    return plain.mapInArrow(run, StructType([*plain.schema.fields, *StructType.fromDDL(f"made {made}").fields])).select(
         F.struct(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)]).alias("row"), "made")
 
 

@@ -6,7 +6,9 @@ kind slides a window over every candidate string and keeps its Shannon entropy u
 counts of the characters that enter and leave. Each character class has a threshold of its own,
 because 16 different characters can't reach the entropy that 64 can. Parts between separators are
 also searched on their own, so that a key in a path is held to the threshold of its own characters.
-Windows over the threshold are merged to one span. An allow-list suppresses strings that are random by design but no secrets.
+Windows over the threshold are merged to one span. Long names in code, paths and links can reach the entropy of
+a key, but they are spelled like words: most of their neighbouring letters are common pairs, which is rare in random
+strings, so such spans don't count. An allow-list suppresses strings that are random by design but no secrets.
 
 Spans are ``kind:start:end`` in code points, the end exclusive. Null texts count as empty.
 """
@@ -41,6 +43,16 @@ WINDOW = 20
 # Digits alone and letters alone never count: numbers and long words aren't secrets.
 THRESHOLDS = {"hex": 2.9, "one_case": 3.3, "mixed": 3.6, "joined": 3.9}
 
+# The pairs of neighbouring letters that English words and names made of them have most.
+COMMON_PAIRS = set(
+    "ab ac ad ag ai al am an ap ar as at ba be bl bo ca ce ch ck co ct da de di do ea ec ed ee ef el em en er es et "
+    "ex fi fo fr ge gh ha he ho ic id ie if ig il im in io ir is it ke la le li ll lo ly ma me mi mo na nc nd ne ng ni "
+    "no ns nt ol om on oo op or os ot ou ow pa pe pl po pr ra rd re ri ro rs rt ry se sh si so sp ss st su ta te th ti to "
+    "tr ts tu ty ul um un up ur us ut ve vi wa we wi wo".split())
+# The share of common pairs in a name with digits, and in plain words between separators; the fewest letter pairs
+# that say anything; and how long parts must be to be judged alone.
+SPELLED_SHARE, PLAIN_SHARE, SPELLED_PAIRS, ODD_CHARS = 0.5, 0.4, 8, 8
+
 # Strings that look random but aren't secret: UUIDs, and alphabets written out. Each covers whole parts
 # between separators; what stands beside them is searched all the same.
 ALLOWED = (
@@ -83,13 +95,29 @@ def random_spans(text: str, threshold: float) -> list[tuple[int, int]]:
     return spans
 
 
+def is_spelled(text: str) -> bool:
+    """Whether the letters of ``text`` follow each other as in words.
+
+    Plain words and numbers beside a key say nothing about it, so the other parts are judged alone if together they are
+    long enough to hold a key's characters.
+    """
+    parts = re.findall("[A-Za-z0-9]+", text)
+    odd = [p for p in parts if sum(map(str.isalpha, p)) > 2 and not re.fullmatch("[A-Za-z]?[a-z]+|[A-Z]+", p)]
+    alone = sum(map(len, odd)) >= ODD_CHARS
+    pairs = [pair for word in re.findall("[a-z]+", " ".join(odd if alone else parts).lower())
+             for pair in map("".join, zip(word, word[1:]))]
+    share = SPELLED_SHARE if alone else PLAIN_SHARE
+    return len(pairs) >= SPELLED_PAIRS and sum(p in COMMON_PAIRS for p in pairs) >= share * len(pairs)
+
+
 def random_parts(text: str) -> list[tuple[int, int]]:
     """Merged spans of ``text`` that look random, in the whole of it or in a part between separators."""
     found = []
     for start, end in {(0, len(text)), *(part.span() for part in PART.finditer(text))}:
         kind = character_class(text[start:end])
         if kind:
-            found += [(start + a, start + b) for a, b in random_spans(text[start:end], THRESHOLDS[kind])]
+            found += [(start + a, start + b) for a, b in random_spans(text[start:end], THRESHOLDS[kind])
+                      if kind == "hex" or not is_spelled(text[start + a:start + b])]
     spans: list[tuple[int, int]] = []
     for start, end in sorted(found):
         if spans and spans[-1][1] >= start:

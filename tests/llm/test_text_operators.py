@@ -130,6 +130,28 @@ def test_random_keys_of_every_alphabet_and_length_are_found():
         assert not secret_scan.find_secrets(harmless)
 
 
+NAMES = """getUserProfileByEmailV2FromDatabase convertUtf8StringToByteArray /usr/local/lib/python3/site-packages/numpy
+https://example.org/2019/05/quick-brown-fox-jumps-over-lazy-dog parseHttp2ResponseHeaders com/google/common/collect/ImmutableMap2
+src/main/java/org/apache/hadoop/fs/s3a/S3AFileSystem test_module_loads_utf8_file_names_3 initializeOAuth2ClientRegistration
+createIndexOnColumn1AndColumn2 node_modules/react-dom/cjs/react-dom.production.min.js assets/images/header-background-1920x1080
+docs/v2/reference/configuration-options-list calculateMd5HashOfInputStream BaseModelSerializerV3Implementation
+handleMouseDownEventOnLayer2 /var/log/nginx/access.log.2021-05-03 blog/2020/03/14/how-to-install-python3-on-ubuntu-20-04
+/home/user42/projects/machine-learning/notebooks getElementByIdOrThrowException404 isValidBase64EncodedString
+UnicodeEncodeErrorUtf16Surrogates /api/v1/customers/orders/shipping-address sha256_digest_of_uploaded_file
+products/winter-jackets-women-size-40-black MigrationAddUserTable20210301 /opt/conda/envs/py39/lib/python3.9/site-packages
+convertRgb888ToRgb565Format loadTexture2DFromMemoryBuffer enableIpv6ForwardingOnInterface computeLevenshteinDistance2
+wp-content/uploads/2018/11/annual-report-2018 ThreadPoolExecutorWith4Workers kubernetes-deployment-manifest-v1beta1
+articles/the-10-best-restaurants-in-paris-2022 vector3DotProductWithNormal setDefaultTimeoutTo30Seconds
+images/thumbnails/product-photo-12-large com/fasterxml/jackson/databind/ObjectMapper2 windows10-update-assistant-download
+mysql57-community-release-el7 renderLatexToSvg2Converter Int32ArrayFromSharedBuffer""".split()
+
+
+def test_names_paths_and_links_are_no_secrets():
+    assert [name for name in NAMES if secret_scan.find_secrets(name)] == []
+    key = "q8Zr2LmX0vTb7NcW4yKd9"  # made up
+    assert all(key in name[a:b] for name in (f"/usr/local/lib/{key}", f"how-to-install-{key}") for a, _, b in secret_scan.find_secrets(name))
+
+
 def test_allowed_strings_hide_no_secret_beside_them():
     key, uuid = "q8Zr2LmX0vTb7NcW4yKd9", "123e4567-e89b-12d3-a456-426614174000"  # made up
     for text in (f"example-app/{key}", f"{key}/example", f"{uuid}/{key}", f"example-{key}-0123456789"):
@@ -233,6 +255,42 @@ def test_copies_of_one_or_two_lines_go_too(spark):
     assert [r.text for r in got] == [*texts[:2], "", "", *texts[4:7], ""]
 
 
+def lines_by_hand(docs):
+    """The texts left when each window of three lines stays only where it comes first."""
+    first, drop = {}, {}
+    for key, text in docs:
+        filled = [(i, line.strip()) for i, line in enumerate(text.split("\n")) if line.strip()]
+        for k in range(max(1, len(filled) - 2)) if filled else ():
+            window = filled[k:k + 3]
+            own = {i for i, _ in window}
+            place, lines = first.setdefault(tuple(line for _, line in window), (key, own))
+            if (place, lines) != (key, own):
+                drop.setdefault(key, set()).update(own - (lines if place == key else set()))
+    return {key: "\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop.get(key, ())) for key, text in docs}
+
+
+def test_repeated_lines_equal_those_found_by_hand(spark):
+    rng = random.Random(6)
+    docs = [(k, "\n".join(rng.choices(["a", "b", "c ", "", "\tb", "c\r", "d"], k=rng.randrange(12)))) for k in range(200)]
+    docs += [(900, "same\n" * 5), (901, "one\r\ntwo\r\nthree"), (902, "one\ntwo\nthree"), (903, "x\ny\nz\nx\ny\nz")]
+    table = spark.createDataFrame(docs, "doc_id int, text string").repartition(4)
+    got = {r.doc_id: r.text for r in line_windows.remove_repeated_lines(table).collect()}
+    assert got == lines_by_hand(docs)
+    assert (got[900], got[902], got[903]) == ("same\nsame\nsame\n", "", "x\ny\nz")
+
+
+def test_the_pipeline_takes_columns_of_any_name(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [(k, f"{words}\n{k} {k * 7}\nend of {k}", 5, (1, "x"), None) for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, n_removed int, row struct<`a-b`: int, `c d`: string>, `lines removed.x` int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns and left.schema["row"].dataType == docs.schema["row"].dataType
+        assert {r.n_removed for r in left.collect()} == {5}
+        docs = left
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
+
+
 def test_copies_with_blank_lines_are_dropped_as_a_whole(spark):
     text = "first\n\nsecond\n \t\nthird\n\n"
     docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n"), (4, None)], "doc_id int, text string")
