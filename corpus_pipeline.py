@@ -28,8 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
-    cut = line_windows.remove_repeated_lines(docs)
-    return _measured(cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).drop("n_removed"))
+    count = "lines_removed" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    cut = line_windows.remove_repeated_lines(docs, count_col=count)
+    return _measured(cut.filter((F.col(count) == 0) | F.col("text").rlike(r"\S")).drop(count))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
