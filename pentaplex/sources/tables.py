@@ -55,7 +55,8 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if os.path.isfile(path):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
