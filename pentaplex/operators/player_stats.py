@@ -171,12 +171,12 @@ def period_rollup(matches: DataFrame, seasons: DataFrame | None = None) -> DataF
     """
     rows = participants(matches)
     if seasons is None:
-        by_season = rows.withColumn("period", season_label(F.col("started_s")))
+        periods = rows.withColumn("period", F.explode(F.array("month", season_label(F.col("started_s")))))
     else:
         days = season_days(seasons)
         by_season = (rows.withColumn("day", utc_date(F.col("started_s")))
                      .join(days, "day").withColumnRenamed("season", "period").drop("day"))
-    periods = rows.withColumn("period", F.col("month")).unionByName(by_season)
+        periods = rows.withColumn("period", F.col("month")).unionByName(by_season)
     return periods.groupBy("puuid", "period").agg(
         F.count("*").alias("matches"), F.count_if("win").alias("wins"),
         kda(F.col("kills"), F.col("deaths"), F.col("assists")).alias("kda"))
@@ -193,7 +193,10 @@ def stats_player_records(matches: DataFrame) -> DataFrame:
         "puuid", "period", F.lit("Global").alias("kind"),
         F.lit(None).cast("int").alias("champion_id"), F.lit(None).cast("string").alias("position"),
         F.col("matches").alias("matches_played"), "winrate", "kda", "contribution")
-    spider = player_spider(matches).join(top_items(matches), GROUP, "left").select(
+    # A position can be unknown, so keys are compared null-safe.
+    items = top_items(matches).withColumnsRenamed({c: f"its_{c}" for c in GROUP})
+    same = [F.col(c).eqNullSafe(F.col(f"its_{c}")) for c in GROUP]
+    spider = player_spider(matches).join(items, same, "left").select(
         "puuid", "period", F.lit("SpiderGraph").alias("kind"), "champion_id", "position",
         "matches_played", "winrate", "contribution", "spider_graph", "most_used_item_ids")
     return glob.unionByName(spider, allowMissingColumns=True)
