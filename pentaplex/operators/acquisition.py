@@ -23,7 +23,7 @@ DEFAULT_MIN_MONTH = "202407"
 API_BASE = "https://{region}.api.riotgames.com/"
 ACCOUNT_ROUTE = "riot/account/v1/accounts/by-riot-id/{game_name}/{tag}"
 MATCH_ROUTE = "lol/match/v5/matches/"
-MATCH_LIST_QUERY = "?startTime={start}&endTime={end}&queue=420&type=ranked&start={offset}&count=100"
+MATCH_LIST_ROUTE = "by-puuid/%s/ids?startTime=%d&endTime=%d&queue=420&type=ranked&start=%d&count=100"
 PAGE_SIZE = 100
 
 
@@ -215,42 +215,54 @@ def attach_documents(tasks: DataFrame, deliveries: DataFrame) -> DataFrame:
                     F.col("data").isNotNull().alias("found")))
 
 
-def request_urls(requests: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The remote URL of every account lookup (per request) and document task.
+def _segment(text: Column) -> Column:
+    """``text`` percent-encoded as a path segment (space as %20)."""
+    return F.regexp_replace(F.url_encode(text), r"\+", "%20")
+
+
+def _api_url(region: Column, *path: Column) -> Column:
+    return F.concat(F.format_string(API_BASE.replace("{region}", "%s"), region), *path)
 
-    Names and tags are percent-encoded as path segments (space as %20).
-    Output: kind (account, summary, timeline), key (request seq or match id), url.
-    """
-    def seg(c: Column) -> Column:
-        return F.regexp_replace(F.url_encode(c), r"\+", "%20")
 
+def request_urls(requests: DataFrame, tasks: DataFrame, month_tasks: DataFrame, history: DataFrame) -> DataFrame:
+    """The remote URL of every account lookup, match-list page and document task.
+
+    Output: kind (account, match_list, summary, timeline), key (request seq; player, month start and offset
+    of the page; match id), url. Requests and matches of no known server have none.
+    """
     parts = handle_parts(F.col("riot_id"))
     region = region_of(F.col("server"))
     account = requests.filter((F.size(parts) == 2) & region.isNotNull()).select(
         F.lit("account").alias("kind"), F.col("seq").cast("string").alias("key"),
-        F.concat(F.format_string(API_BASE.replace("{region}", "%s"), region),
-                 F.lit(ACCOUNT_ROUTE.split("{")[0]), seg(F.get(parts, 0)), F.lit("/"),
-                 seg(F.get(parts, 1))).alias("url"))
+        _api_url(region, F.lit(ACCOUNT_ROUTE.split("{")[0]), _segment(F.get(parts, 0)), F.lit("/"),
+                 _segment(F.get(parts, 1))).alias("url"))
     match_region = region_of(F.substring_index(F.col("match_id"), "_", 1))
-    base = F.concat(F.format_string(API_BASE.replace("{region}", "%s"), match_region),
-                    F.lit(MATCH_ROUTE), F.col("match_id"))
+    base = _api_url(match_region, F.lit(MATCH_ROUTE), F.col("match_id"))
     docs = tasks.filter(match_region.isNotNull()).select(
         F.when(F.col("data_type") == SUMMARY, "summary").otherwise("timeline").alias("kind"),
         F.col("match_id").alias("key"),
         F.when(F.col("data_type") == SUMMARY, base)
         .otherwise(F.concat(base, F.lit("/timeline"))).alias("url"))
-    return account.unionByName(docs)
-
-
-def match_list_urls(month_tasks: DataFrame, region: Column) -> DataFrame:
-    """The first-page match-list URL of every month task."""
-    return month_tasks.select(
-        "puuid", "start_s",
-        F.concat(F.format_string(API_BASE.replace("{region}", "%s"), region), F.lit(MATCH_ROUTE),
-                 F.lit("by-puuid/"), F.col("puuid"),
-                 F.format_string("/ids?startTime=%d&endTime=%d&queue=420&type=ranked"
-                                 "&start=0&count=100", F.col("start_s"), F.col("end_s")))
-        .alias("url"))
+    return account.unionByName(match_list_urls(month_tasks, history)).unionByName(docs)
+
+
+def match_list_urls(month_tasks: DataFrame, history: DataFrame) -> DataFrame:
+    """The URL of every page of the match lists that month tasks (region, puuid, start_s, end_s) ask for.
+
+    A list is read until a page has fewer than 100 ids. So a month with none has one page, and one with
+    exactly 100 has two.
+    """
+    listed = (ranked_history(history).select("puuid", window_start_of(F.col("started_s")).alias("start_s"), "match_id")
+              .dropDuplicates().groupBy("puuid", "start_s").agg(F.count("match_id").alias("n")))
+    last = F.coalesce("n", F.lit(0)) - F.coalesce("n", F.lit(0)) % PAGE_SIZE
+    pages = (month_tasks.filter("region is not null and puuid != ''")
+             .select("region", "puuid", "start_s", "end_s").dropDuplicates()
+             .join(listed, ["puuid", "start_s"], "left")
+             .withColumn("offset", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(PAGE_SIZE).cast("bigint")))))
+    return pages.select(
+        F.lit("match_list").alias("kind"), F.concat_ws(":", "puuid", "start_s", "offset").alias("key"),
+        _api_url(F.col("region"), F.lit(MATCH_ROUTE), F.format_string(
+            MATCH_LIST_ROUTE, _segment(F.col("puuid")), F.col("start_s"), F.col("end_s"), F.col("offset"))).alias("url"))
 
 
 def wrap_deliveries(fetched: DataFrame, as_of) -> DataFrame:

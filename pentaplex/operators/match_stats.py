@@ -89,16 +89,20 @@ class MatchDocuments:
         return self.with_timeline(matches) if timeline else matches
 
 
-def participants(matches: DataFrame) -> DataFrame:
-    """One row per participant of each match row, with match fields, score, month and win."""
+def participants(matches: DataFrame, *carried: str) -> DataFrame:
+    """One row per participant of each match row, with match fields, score, month and win.
+
+    ``carried`` names more columns of ``matches`` to keep.
+    """
+    fields = ["match_id", "pair_seq", "started_s", "duration_s", "winning_team", *carried]
     return matches.select(
         "match_id", "pair_seq",
         F.col("summary.started_s").alias("started_s"),
         F.col("summary.duration_s").alias("duration_s"),
-        F.col("summary.winning_team").alias("winning_team"),
+        F.col("summary.winning_team").alias("winning_team"), *carried,
         F.explode("summary.participants").alias("p"),
     ).select(
-        "match_id", "pair_seq", "started_s", "duration_s", "winning_team", "p.*",
+        *fields, "p.*",
         score_of(F.col("p")).alias("score"),
         month_label(F.col("started_s")).alias("month"),
         (F.col("p.team") == F.col("winning_team")).alias("win"),
@@ -227,20 +231,35 @@ def gold_at(frames: Column, second: Column) -> Column:
     return F.try_element_at(F.filter(sorted_frames, lambda f: f["second"] <= second), F.lit(-1))["gold"]
 
 
+def _gold_spans(matches: DataFrame, step_s: int) -> DataFrame:
+    """(match_id, spans): for each frame in force at some sample, the first and last such sample and the gold.
+
+    Samples are numbered from 0, ``step_s`` seconds apart, up to the match duration. Each lies in one span;
+    the gold is null before the first frame. One pass over the sorted frames finds them all.
+    """
+    def first_sample(second: Column) -> Column:
+        return F.ceil(F.greatest(second, F.lit(0)) / step_s).cast("int")
+
+    gold = "array<int>"
+    seen = F.transform(F.filter(F.coalesce("timeline.frames", F.array()), lambda f: f["second"].isNotNull()),
+                       lambda f: F.struct(f["second"].alias("second"), first_sample(f["second"]).alias("first"),
+                                          f["gold"].cast(gold).alias("gold")))
+    before = F.struct(F.lit(None).cast("int").alias("second"), F.lit(0).alias("first"),
+                      F.lit(None).cast(gold).alias("gold"))
+    rows = matches.filter("summary.duration_s >= 0").select(
+        "match_id", F.floor(F.col("summary.duration_s") / step_s).cast("int").alias("end"),
+        F.concat(F.array(before), F.array_sort(seen)).alias("frames"))
+    spans = F.transform("frames", lambda f, i: F.struct(
+        f["first"].alias("first"),
+        F.least(F.get("frames", i + 1)["first"] - 1, F.col("end")).alias("last"), f["gold"].alias("gold")))
+    return rows.select("match_id", F.filter(spans, lambda s: s["first"] <= s["last"]).alias("spans"))
+
+
 def _gold_samples(matches: DataFrame, step_s: int) -> DataFrame:
     """One row per (match, sample second) with the gold array of the frame in force."""
-    frames = F.array_sort(F.col("timeline.frames"),
-                          lambda a, b: F.when(a["second"] < b["second"], -1)
-                          .when(a["second"] > b["second"], 1).otherwise(0))
-    samples = F.sequence(F.lit(0), F.greatest(F.col("summary.duration_s"), F.lit(0)),
-                         F.lit(step_s))
-    rows = matches.select("match_id", F.col("summary.duration_s").alias("duration_s"),
-                          frames.alias("frames"), samples.alias("samples"))
-    rows = rows.filter(F.col("duration_s").isNotNull() & (F.col("duration_s") >= 0))
-    return rows.select("match_id", "frames", F.explode("samples").alias("second")).select(
-        "match_id", "second",
-        F.try_element_at(F.filter("frames", lambda f: f["second"] <= F.col("second")), F.lit(-1))["gold"]
-        .alias("gold"))
+    return _gold_spans(matches, step_s).select("match_id", F.explode("spans").alias("s")).select(
+        "match_id", F.explode(F.sequence("s.first", "s.last")).alias("i"), F.col("s.gold").alias("gold")).select(
+        "match_id", (F.col("i") * step_s).alias("second"), "gold")
 
 
 def player_gold(matches: DataFrame, step_s: int = 60) -> DataFrame:
@@ -296,13 +315,8 @@ def stats_gold_records(matches: DataFrame, step_s: int = 60) -> DataFrame:
     Built on the match row with array functions, so no shuffle; a value is null where no frame
     precedes the sample or a team slot is missing.
     """
-    frames = F.array_sort(F.col("timeline.frames"),
-                          lambda a, b: F.when(a["second"] < b["second"], -1)
-                          .when(a["second"] > b["second"], 1).otherwise(0))
-    samples = F.sequence(F.lit(0), F.greatest(F.col("summary.duration_s"), F.lit(0)), F.lit(step_s))
-    rows = matches.filter(F.col("summary.duration_s").isNotNull()).select(
-        "match_id", F.transform(samples, lambda t: F.try_element_at(
-            F.filter(frames, lambda f: f["second"] <= t), F.lit(-1))["gold"]).alias("g"))
+    rows = _gold_spans(matches, step_s).select("match_id", F.flatten(F.transform(
+        "spans", lambda s: F.array_repeat(s["gold"], s["last"] - s["first"] + 1))).alias("g"))
 
     def slot_curve(slot: Column) -> Column:
         return F.transform(F.col("g"), lambda g: F.try_element_at(g, slot).cast("double"))

@@ -22,23 +22,15 @@ def kda(kills: Column, deaths: Column, assists: Column) -> Column:
 
 
 def with_team_share(matches: DataFrame) -> DataFrame:
-    """Participant rows with ``team_share``, computed on the match row without a join."""
-    parts = matches.select(
-        "match_id", "pair_seq", "summary",
-        F.explode("summary.participants").alias("p"))
-    same_team = F.filter("summary.participants", lambda q: q["team"] == F.col("p.team"))
-    scores = F.filter(F.transform(same_team, score_of), lambda s: s.isNotNull())
-    team_score = F.aggregate(scores, F.lit(0).cast("bigint"), lambda a, s: a + s)
-    s = F.col("summary")
-    return parts.select(
-        "match_id", "pair_seq",
-        s["started_s"].alias("started_s"), s["duration_s"].alias("duration_s"),
-        s["winning_team"].alias("winning_team"), "p.*",
-        score_of(F.col("p")).alias("score"),
-        month_label(s["started_s"]).alias("month"),
-        (F.col("p.team") == s["winning_team"]).alias("win"),
-        F.when(F.size(scores) > 0, team_score).alias("team_score"),
-    ).withColumn("team_share", ratio(F.col("score"), F.col("team_score")))
+    """Participant rows with ``team_share``. The teams' scores are summed on the match row, so each participant
+    takes along two numbers and not the whole summary."""
+    parts = F.col("summary.participants")
+    teams = F.array_compact(F.array_distinct(F.transform(parts, lambda p: p["team"])))
+    scores = F.map_from_entries(F.transform(teams, lambda team: F.struct(
+        team, array_sum(parts, score_of, lambda p: p["team"] == team))))
+    rows = participants(matches.withColumn("team_scores", scores), "team_scores")
+    share = ratio(F.col("score"), F.try_element_at("team_scores", F.col("team")))
+    return rows.withColumn("team_share", share).drop("team_scores")
 
 
 def player_month_kda(matches: DataFrame) -> DataFrame:

@@ -97,8 +97,12 @@ def attach_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return tasks
 
 
-def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aq.request_urls(_requests(spark, data_dir), _ranked_tasks(spark, data_dir))
+def request_urls(spark: SparkSession, data_dir: str, as_of=PLAN_AS_OF) -> DataFrame:
+    """Match lists are asked for in every region in which a request names the player."""
+    requests = _requests(spark, data_dir)
+    regions = requests.select("puuid", aq.region_of(F.col("server")).alias("region")).dropDuplicates()
+    months = aq.plan_month_tasks(requests, as_of).join(regions, "puuid")
+    return aq.request_urls(requests, _ranked_tasks(spark, data_dir), months, read_table(spark, data_dir, "match_history"))
 
 
 def wrap_deliveries(spark: SparkSession, data_dir: str, as_of=PLAN_AS_OF) -> DataFrame:
