@@ -165,11 +165,28 @@ def set_classes(texts: pa.Array, width: int) -> pa.Array:
     return pa.array(classes(shingles, bounds), mask=np.diff(bounds) == 0)
 
 
+def beyond_small(keys: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of these keys exceed a small group, not counting its first ``SMALL_GROUP`` + 1, and all hot keys so far.
+
+    ``hot`` are the keys that exceeded one before: every further row of theirs is marked.
+    """
+    groups, group, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    place = np.empty(len(keys), np.int64)
+    place[np.argsort(group, kind="stable")] = ranges(np.zeros(len(counts), np.int64), counts)
+    return np.isin(groups, hot)[group] | (place > SMALL_GROUP), np.union1d(hot, groups[counts > SMALL_GROUP])
+
+
 def _shared_words(docs: DataFrame, width: int, percent: int, text_col: str) -> DataFrame:
-    """(key, node, size) of the sketch words that at least two classes have, and how many have them."""
+    """(key, node, size) of the sketch words that at least two classes have, and how many have them.
+
+    A task that sees a word in more than ``SMALL_GROUP`` classes sends that many and one under the word, which
+    settles that its group is large. The others only need to be known as members of some large group. They are
+    sent under their own class as key, so the word's rows don't all meet in one task.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a class is sent once per task, however many copies it has there
+        hot = np.empty(0, np.int64)
         for batch in batches:
             for part in slices(batch):
                 shingles, bounds = shingle_sets(part.column("text"), width)
@@ -179,14 +196,16 @@ def _shared_words(docs: DataFrame, width: int, percent: int, text_col: str) -> D
                 sizes = np.diff(bounds)[kept]
                 keys, rows = sketch_keys(shingles[ranges(bounds[kept], sizes)],
                                          np.concatenate([[0], np.cumsum(sizes)]), percent)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(node[kept][rows])], ["key", "node"])
+                keys, nodes = keys.view(np.int64), node[kept][rows]
+                settled, hot = beyond_small(keys, hot)
+                yield pa.record_batch([pa.array(np.where(settled, nodes, keys)), pa.array(nodes)], ["key", "node"])
 
     texts = docs.select(F.col(f"`{text_col}`").cast("string").alias("text")).filter("text is not null")
     words = texts.mapInArrow(sketch, "key bigint, node bigint")
     key = Window.partitionBy("key")
     shared = (words.withColumns({"least": F.min("node").over(key), "most": F.max("node").over(key)})
-              .filter("least != most").select("key", "node").distinct())
-    return shared.withColumn("size", F.count("*").over(key))
+              .filter("least != most or key = node").select("key", "node").distinct())
+    return shared.withColumn("size", F.when(F.col("key") == F.col("node"), SMALL_GROUP + 1).otherwise(F.count("*").over(key)))
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -269,8 +288,9 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, id_c
 def _hot_links(members: DataFrame, percent: int) -> DataFrame:
     """Links that connect all of ``members`` which similar pairs among them connect."""
     spark = members.sparkSession
-    rare = written(spark, _rare_shingles(members, percent), "rare-shingles").withColumn(
-        "hub", F.max(F.struct("common", "node")).over(Window.partitionBy("shingle")).node)
+    rare = written(spark, _rare_shingles(members, percent), "rare-shingles")
+    hubs = written(spark, rare.groupBy("shingle").agg(F.max(F.struct("common", "node")).node.alias("hub")), "hubs")
+    rare = rare.join(hubs, "shingle")
     to_hub = written(spark, _verified(rare.filter("node != hub").select(
         F.col("node").alias("a"), F.col("hub").alias("b")), members, percent), "hub-links")
     marked = written(spark, rare.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"),

@@ -188,7 +188,8 @@ def test_repeats_equal_those_of_a_direct_search():
         assert (rated[0][k], rated[4][k], rated[5][k]) == (len(words), len(covered), longest)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("parts", [1, 4])
+def test_near_duplicates_equal_all_pairs(spark, parts):
     rng = random.Random(9)
     base = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in (6, 12, 40, 150, 150)]
     texts = [None, "", "a b", "A  b"]
@@ -196,7 +197,7 @@ def test_near_duplicates_equal_all_pairs(spark):
         for _ in range(40):  # more than share a sketch word at once
             changed = [w if rng.random() > 0.03 * (_ % 4) else f"x{rng.randrange(9)}" for w in words]
             texts.append(" ".join(changed))
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(parts)
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -213,6 +214,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(root) and kept.columns == docs.columns
 
 
+def test_only_the_start_of_a_large_group_is_sent_under_its_key():
+    few = parity_join.SMALL_GROUP + 1
+    keys = np.array([7] * few + [5, 5] + [9] * (few - 1) + [7] * 4)
+    settled, hot = parity_join.beyond_small(keys, np.empty(0, np.int64))
+    assert settled.tolist() == [False] * (len(keys) - 4) + [True] * 4 and hot.tolist() == [7]
+    settled, hot = parity_join.beyond_small(np.array([9, 7, 5]), hot)
+    assert settled.tolist() == [False, True, False] and hot.tolist() == [7]
+
+
 def test_near_copies_without_an_id_are_linked(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [" ".join([*words, *more]) for more in ([], ["x"], ["y"], ["z", "z"])]
