@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pentaplex.operators import deliveries as dl
 from pentaplex.operators import match_stats as ms
+from pentaplex.operators import matchups
 from pentaplex.operators import player_stats as ps
 from pentaplex.operators.pairing import pair_documents as pairs_of
 from pentaplex.operators.pairing import unpaired_documents as held_rows
@@ -132,5 +133,13 @@ def stats_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("match_id", "kind", "team100_id", "team200_id", "winning_team")
 
 
+def lane_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matchups.lane_matchups(_docs(spark, data_dir).latest(timeline=True))
+
+
+def team_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matchups.team_lineups(_docs(spark, data_dir).latest(), read_table(spark, data_dir, "league_rosters"))
+
+
 def peek_topic(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return dl.peek_log(read_table(spark, data_dir, "deliveries"), n)

@@ -262,3 +262,35 @@ SELECT pair_seq, match_id, p.slot AS slot,
        gold_600s[p.slot] AS gold_600
 FROM rows
 """
+
+LANE_MATCHUPS_SQL = MATCHES_CTE + """,
+frames AS (
+  SELECT l.match_id, unnest(json_transform(v.data, '{"frames":[{"second":"INTEGER","gold":["INTEGER"]}]}').frames) AS f
+  FROM latest l JOIN valid v ON v.seq = l.timeline_seq
+),
+gold AS (
+  SELECT match_id, arg_max(f.gold, f.second) FILTER (f.second <= 900) AS gold
+  FROM frames GROUP BY match_id HAVING max(f.second) >= 900
+)
+SELECT a.p.position AS position, a.p.champion_id AS champion_id, b.p.champion_id AS opponent_id,
+       count(*) AS games, count(*) FILTER (a.win) AS wins, avg(g.gold[a.slot] - g.gold[b.slot]) AS gold_lead
+FROM scored a JOIN scored b ON a.match_id = b.match_id AND a.p.position = b.p.position
+                           AND a.team IN (100, 200) AND b.team = 300 - a.team
+LEFT JOIN gold g ON g.match_id = a.match_id
+GROUP BY ALL
+"""
+
+TEAM_LINEUPS_SQL = MATCHES_CTE + """,
+members AS (
+  SELECT s.*, r.team_id FROM scored s JOIN (SELECT DISTINCT team_id, puuid FROM league_rosters) r ON r.puuid = s.puuid
+  WHERE s.team IN (100, 200)
+),
+sides AS (
+  SELECT match_id, team, team_id, array_to_string(list_sort(list(DISTINCT puuid)), ',') AS lineup, bool_or(win) AS win,
+         sum(p.kills) AS kills, sum(p.deaths) AS deaths, sum(p.assists) AS assists
+  FROM members GROUP BY match_id, team, team_id HAVING count(DISTINCT puuid) >= 3
+)
+SELECT team_id, lineup, count(*) AS matches, count(*) FILTER (win) AS wins,
+       (sum(kills) + sum(assists)) / greatest(sum(deaths), 1) AS kda
+FROM sides GROUP BY ALL
+"""

@@ -27,6 +27,7 @@ SCHEMAS = {
     "match_catalog": "match_id STRING, status STRING",
     "catalog_commands": "cmd_seq BIGINT, action STRING, match_id STRING, status STRING",
     "rosters": "team_id STRING, puuid STRING",
+    "league_rosters": "team_id STRING, puuid STRING",
     "metric_events": "ts TIMESTAMP, player STRING, position STRING, champion STRING, "
                      "metric DOUBLE, seq BIGINT",
     "dump_lines": "file_name STRING, line_no INT, line BINARY",

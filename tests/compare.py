@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = ["download_requests", "accounts", "match_history", "landed_pages", "deliveries",
           "status_log", "fetch_log", "match_catalog", "catalog_commands", "rosters",
-          "metric_events", "dump_lines"]
+          "metric_events", "dump_lines", "league_rosters"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

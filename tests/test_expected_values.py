@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pentaplex.functions.json import TIMELINE_SCHEMA
 from pentaplex.operators import acquisition as aq
 from pentaplex.operators.match_stats import match_summary, player_gold, stats_gold_records, team_gold
+from pentaplex.operators.matchups import lane_matchups, team_lineups
 from pentaplex.operators.player_stats import player_spider, with_team_share
 from tests.test_team_stats import made_up_matches
 
@@ -124,3 +125,25 @@ def test_valid_tasks_are_taken_before_the_backlog(spark):
     backlog = aq.enqueue_tasks(waiting, tasks)
     taken = {(r.region, r["rank"]): r.task for r in aq.rank_backlog(backlog).collect()}
     assert taken == {("asia", 1): "q:10", ("asia", 2): "p:10", ("asia", 3): "old:0", ("europe", 1): "far:0"}
+
+
+def test_opponents_share_a_position(spark):
+    # Slots 1 and 6 meet in the middle, slot 2 meets both 7 and 8 at the top; the others have no position.
+    matches = with_participants(made_up_matches(spark), lambda p: p.withField(
+        "position", F.when(p["slot"].isin(1, 6), "MIDDLE").when(p["slot"].isin(2, 7, 8), "TOP")).withField(
+        "champion_id", p["slot"] % 5))
+    # The second match ends before the time of the gold lead.
+    timeline = F.when(F.col("match_id") == "KR_0000000001", json.dumps({"frames": [
+        {"second": 880, "gold": list(range(0, 100, 10))}, {"second": 940, "gold": [0] * 10}]})).otherwise(
+        json.dumps({"frames": [{"second": 880, "gold": [5] * 10}]}))
+    rows = lane_matchups(matches.withColumn("timeline", F.from_json(timeline, TIMELINE_SCHEMA))).collect()
+    assert {tuple(r) for r in rows} == {
+        ("MIDDLE", 1, 1, 4, 2, 0.0), ("TOP", 2, 2, 4, 2, 0.0), ("TOP", 2, 3, 2, 2, -60.0), ("TOP", 3, 2, 2, 0, 60.0)}
+
+
+def test_lineups_leave_out_stand_ins(spark):
+    rosters = spark.createDataFrame([("A", p) for p in ("p2", "p0", "p1", "p1", "p9")] + [("B", "p5"), ("B", "p6"), ("B", "p0"),
+                                    ("C", "p7"), ("C", "p8"), ("C", "p9"), ("C", None)], "team_id string, puuid string")
+    rows = team_lineups(made_up_matches(spark), rosters).collect()
+    # Three players with 1 + 1 and 3 + 1 kills and assists, and one death, in each of two matches.
+    assert {tuple(r) for r in rows} == {("A", "p0,p1,p2", 2, 2, 3.0), ("C", "p7,p8,p9", 2, 0, 3.0)}

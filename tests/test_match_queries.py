@@ -23,6 +23,8 @@ CASES = [
     ("stats_player_records", match_sql.STATS_PLAYER_RECORDS_SQL),
     ("stats_match_records", match_sql.STATS_MATCH_RECORDS_SQL),
     ("enrich_match", match_sql.ENRICH_MATCH_SQL),
+    ("lane_matchups", match_sql.LANE_MATCHUPS_SQL),
+    ("team_lineups", match_sql.TEAM_LINEUPS_SQL),
 ]
 
 
