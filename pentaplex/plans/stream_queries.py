@@ -20,9 +20,13 @@ UTC = dt.timezone.utc
 STATUS_AS_OF = dt.datetime(2025, 1, 1, tzinfo=UTC)
 METRICS_AS_OF = dt.datetime(2024, 12, 15, tzinfo=UTC)
 
+# Every micro-batch commits the state of all partitions and renews the serving tables, however few rows it
+# has. So a backlog is cut by size and not by file.
+BATCH_BYTES = 1 << 30
+
 
 def _stream(spark, data_dir, name):
-    return stream_table(spark, table_path(data_dir, name), name)
+    return stream_table(spark, table_path(data_dir, name), name, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def pair_documents_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
