@@ -25,3 +25,15 @@ def test_metric_events_of_small_files_share_a_batch(spark, tmp_path):
     got = stream_queries.monthly_average_stream(spark, data_dir, out)
     assert {(r.player, r.n, r.average) for r in got.collect()} == {(f"p{k}", 10, 18.0 + k) for k in range(4)}
     assert batches(out, "monthly_average") == 1
+
+
+def test_requests_of_small_files_share_a_batch(spark, tmp_path):
+    data_dir, out = str(tmp_path), str(tmp_path / "out")
+    land(spark, data_dir, "download_requests", [("a#1", "KR", f"u{i}", None, i, NOON) for i in range(40)])
+    land(spark, data_dir, "accounts", [("asia", "a", "1", "p")])
+    land(spark, data_dir, "match_history", [("p", "KR_1", int(NOON.timestamp()), 420, "ranked")])
+    got = stream_queries.plan_requests_stream(spark, data_dir, out)
+    assert {(r.user_id, r.match_id, r.data_type) for r in got.collect()} == {
+        (f"u{i}", "KR_1", kind) for i in range(40) for kind in ("POSTMATCH", "BYTIME")}
+    assert spark.read.parquet(os.path.join(out, "status_events")).count() == 40
+    assert batches(out, "status_events") == batches(out, "download_tasks") == 1
