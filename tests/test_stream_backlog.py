@@ -37,3 +37,11 @@ def test_requests_of_small_files_share_a_batch(spark, tmp_path):
         (f"u{i}", "KR_1", kind) for i in range(40) for kind in ("POSTMATCH", "BYTIME")}
     assert spark.read.parquet(os.path.join(out, "status_events")).count() == 40
     assert batches(out, "status_events") == batches(out, "download_tasks") == 1
+
+
+def test_status_records_of_small_files_share_a_batch(spark, tmp_path):
+    data_dir, out = str(tmp_path), str(tmp_path / "out")
+    land(spark, data_dir, "status_log", [(f"u{i % 4}", "a#1", "KR", None, "PROCESSING", NOON, None, i) for i in range(40)])
+    got = stream_queries.latest_status_stream(spark, data_dir, out)
+    assert {(r.user_id, r.seq) for r in got.collect()} == {(f"u{k}", 36 + k) for k in range(4)}
+    assert batches(out, "latest_status") == 1
