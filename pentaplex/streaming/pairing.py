@@ -12,15 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from pentaplex.functions.domain import SUMMARY, TIMELINE
 
 PAIR_SCHEMA = ("match_id string, pair_seq bigint, summary_seq bigint, timeline_seq bigint, "
                "summary string, timeline string, reason string, replaced string")
-_COLUMNS = [field.split()[0] for field in PAIR_SCHEMA.split(", ")]
+_PAIR = Row(*[field.split()[0] for field in PAIR_SCHEMA.split(", ")])
 _SLOT = "newest bigint, held_type string, held_seq bigint, payload string, summary string"
 
 
@@ -36,29 +35,29 @@ class PairUp(StatefulProcessor):
         self.slot = handle.getValueState("slot", _SLOT)
         self.applied = handle.getListState("applied", "seq bigint")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         (match_id,) = key
         newest, held_type, held_seq, payload, last = self.slot.get() if self.slot.exists() else (None,) * 5
         slots = {held_type: (held_seq, payload)} if held_type else {}
-        arrived = pd.concat([r[["seq", "data_type", "payload"]] for r in rows], ignore_index=True)
-        arrived = arrived.drop_duplicates("seq").sort_values("seq")
+        arrived: dict[int, tuple[str, str | None]] = {}
+        for row in rows:
+            arrived.setdefault(row.seq, (row.data_type, row.payload))
         known: set[int] = set()
-        if newest is not None and len(arrived) and arrived.seq.iloc[0] <= newest:
+        if newest is not None and min(arrived) <= newest:
             known = {seq for (seq,) in self.applied.get()}
-        out, new = [], []
-        for seq, data_type, document in arrived.itertuples(index=False):
-            seq = int(seq)
+        new = []
+        for seq, (data_type, document) in sorted(arrived.items()):
             if seq in known:
                 continue
             new.append((seq,))
             if newest is not None and seq < newest:
                 single = (seq, None, document, None) if data_type == SUMMARY else (None, seq, None, document)
-                out.append((match_id, seq, *single, "late", None))
+                yield _PAIR(match_id, seq, *single, "late", None)
                 continue
             slots[data_type] = (seq, document)
             if len(slots) == 2:
                 (s, summary), (t, timeline) = slots[SUMMARY], slots[TIMELINE]
-                out.append((match_id, seq, s, t, summary, timeline, None, last))
+                yield _PAIR(match_id, seq, s, t, summary, timeline, None, last)
                 last, slots = summary if self.keep_summary else None, {}
         if new:
             self.applied.appendList(new)
@@ -68,12 +67,11 @@ class PairUp(StatefulProcessor):
             for timer in list(self.handle.listTimers()):
                 self.handle.deleteTimer(timer)
             self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.ttl_ms)
-        yield pd.DataFrame(out, columns=_COLUMNS, dtype=object)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         self.slot.clear()
         self.applied.clear()
-        yield pd.DataFrame([], columns=_COLUMNS, dtype=object)
+        yield from ()
 
     def close(self) -> None:
         pass
@@ -88,5 +86,5 @@ def pair_stream(valid: DataFrame, ttl_ms: int | None = None, keep_summary: bool
     long without arrivals (processing time), checked whenever a batch has data; by default halves wait forever.
     """
     return (valid.select("match_id", "seq", "data_type", "payload").groupBy("match_id")
-            .transformWithStateInPandas(PairUp(ttl_ms, keep_summary), PAIR_SCHEMA, "Append",
-                                        "ProcessingTime" if ttl_ms else "None"))
+            .transformWithState(PairUp(ttl_ms, keep_summary), PAIR_SCHEMA, "Append",
+                                "ProcessingTime" if ttl_ms else "None"))

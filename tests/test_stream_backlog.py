@@ -3,8 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import Row
+
 from pentaplex.plans import stream_queries
 from pentaplex.sources.tables import SCHEMAS
+from pentaplex.streaming import jobs
+from pentaplex.streaming.pairing import PairUp
+from tests.test_damaged_input import participant, summary
 
 NOON = dt.datetime(2024, 12, 1, 12)
 
@@ -45,3 +51,39 @@ def test_status_records_of_small_files_share_a_batch(spark, tmp_path):
     got = stream_queries.latest_status_stream(spark, data_dir, out)
     assert {(r.user_id, r.seq) for r in got.collect()} == {(f"u{k}", 36 + k) for k in range(4)}
     assert batches(out, "latest_status") == 1
+
+
+def land_match(spark, data_dir):
+    """One match whose summary and timeline are delivered in files of their own."""
+    land(spark, data_dir, "deliveries", [("KR_1", NOON, "u", None, "POSTMATCH", summary(participant("p", slot=1)), 1),
+                                         ("KR_1", NOON, "u", None, "BYTIME", "{}", 2)], files=2)
+
+
+@pytest.fixture
+def levels(monkeypatch):
+    """Whether each batch of pairs was kept when its first output was written."""
+    kept, keep_late = [], jobs.keep_late
+    monkeypatch.setattr(jobs, "keep_late", lambda batch, *more: kept.append(batch.storageLevel.useDisk) or keep_late(batch, *more))
+    return kept
+
+
+def test_matches_are_paired_once_for_all_outputs(spark, tmp_path, levels):
+    land_match(spark, str(tmp_path))
+    got = stream_queries.process_matches_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {tuple(r) for r in got.collect()} == {("KR_1", kind, 1) for kind in ("archive", "player", "team", "game")}
+    assert levels == [True] and batches(str(tmp_path / "out"), "checked") == 1
+
+
+def test_a_new_match_is_paired_with_one_write_to_each_state():
+    calls = []
+
+    class State:
+        def __getattr__(self, name):
+            return lambda *args: calls.append(name)
+
+    pairing = PairUp()
+    pairing.slot = pairing.applied = State()
+    rows = [Row(seq=seq, data_type=kind, payload=text) for seq, kind, text in
+            [(4, "BYTIME", "t"), (1, "POSTMATCH", "old"), (3, "POSTMATCH", "s"), (4, "BYTIME", "t")]]
+    assert [tuple(r) for r in pairing.handleInputRows(("KR_1",), iter(rows), None)] == [("KR_1", 4, 3, 4, "s", "t", None, None)]
+    assert calls == ["exists", "appendList", "update"]
