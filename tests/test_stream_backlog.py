@@ -87,3 +87,10 @@ def test_a_new_match_is_paired_with_one_write_to_each_state():
             [(4, "BYTIME", "t"), (1, "POSTMATCH", "old"), (3, "POSTMATCH", "s"), (4, "BYTIME", "t")]]
     assert [tuple(r) for r in pairing.handleInputRows(("KR_1",), iter(rows), None)] == [("KR_1", 4, 3, 4, "s", "t", None, None)]
     assert calls == ["exists", "appendList", "update"]
+
+
+def test_hourly_lines_come_from_pairs_made_once(spark, tmp_path, levels):
+    land_match(spark, str(tmp_path))
+    (row,) = stream_queries.hourly_pair_files(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert (row.match_id, row.bytime) == ("KR_1", "{}") and levels == [True]
+    assert batches(str(tmp_path / "out"), "checked") == 1
