@@ -94,3 +94,9 @@ def test_hourly_lines_come_from_pairs_made_once(spark, tmp_path, levels):
     (row,) = stream_queries.hourly_pair_files(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert (row.match_id, row.bytime) == ("KR_1", "{}") and levels == [True]
     assert batches(str(tmp_path / "out"), "checked") == 1
+
+
+def test_player_stats_check_small_files_in_one_batch(spark, tmp_path):
+    land_match(spark, str(tmp_path))
+    (row,) = stream_queries.player_stats_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert (row.puuid, row.matches) == ("p", 1) and batches(str(tmp_path / "out"), "checked") == 1
