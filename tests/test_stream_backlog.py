@@ -100,3 +100,10 @@ def test_player_stats_check_small_files_in_one_batch(spark, tmp_path):
     land_match(spark, str(tmp_path))
     (row,) = stream_queries.player_stats_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert (row.puuid, row.matches) == ("p", 1) and batches(str(tmp_path / "out"), "checked") == 1
+
+
+def test_published_stats_check_small_files_in_one_batch(spark, tmp_path):
+    land_match(spark, str(tmp_path))
+    got = stream_queries.publish_stats(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted((r.store, r.puuid) for r in got.collect()) == [("jsonl", "p"), ("table", "p")]
+    assert batches(str(tmp_path / "out"), "checked") == 1
