@@ -107,3 +107,9 @@ def test_published_stats_check_small_files_in_one_batch(spark, tmp_path):
     got = stream_queries.publish_stats(spark, str(tmp_path), str(tmp_path / "out"))
     assert sorted((r.store, r.puuid) for r in got.collect()) == [("jsonl", "p"), ("table", "p")]
     assert batches(str(tmp_path / "out"), "checked") == 1
+
+
+def test_pairing_checks_small_files_in_one_batch(spark, tmp_path):
+    land_match(spark, str(tmp_path))
+    got = stream_queries.pair_documents_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [tuple(r) for r in got.collect()] == [("KR_1", 2, 1, 2)] and batches(str(tmp_path / "out"), "checked") == 1
