@@ -59,16 +59,18 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Requests with ``puuid`` resolved and ``source``: supplied, lookup or not_found.
 
     Keeps every request column; lookups join on (region, game_name, tag), and requests with a
-    supplied puuid or a malformed handle carry null keys so they never match.
+    supplied puuid or a malformed handle carry a null region so they never match. Accounts grow with the
+    players, so they are sorted and merged, not broadcast.
     """
     parts = handle_parts(F.col("riot_id"))
     needs_lookup = F.col("puuid").isNull() & (F.size(parts) == 2)
     keyed = requests.select(
         "*",
         F.when(needs_lookup, region_of(F.col("server"))).alias("_region"),
-        F.when(needs_lookup, F.get(parts, 0)).alias("_game_name"),
+        # Without a lookup, the name only spreads the requests over tasks.
+        F.when(needs_lookup, F.get(parts, 0)).otherwise(F.coalesce("puuid", "riot_id")).alias("_game_name"),
         F.when(needs_lookup, F.get(parts, 1)).alias("_tag"))
-    index = account_index(accounts)
+    index = account_index(accounts).hint("merge")
     joined = keyed.join(
         index,
         (keyed["_region"] == index["region"]) & (keyed["_game_name"] == index["game_name"])

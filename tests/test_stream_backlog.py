@@ -25,6 +25,14 @@ def batches(out, query):
     return len([f for f in os.listdir(os.path.join(out, "_checkpoints", query, "commits")) if f.isdigit()])
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Lets every join fail that collects one of its sides to broadcast it."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_metric_events_of_small_files_share_a_batch(spark, tmp_path):
     data_dir, out = str(tmp_path), str(tmp_path / "out")
     land(spark, data_dir, "metric_events", [(NOON, f"p{i % 4}", "TOP", "Ashe", float(i), i) for i in range(40)])
@@ -53,6 +61,18 @@ def test_status_records_of_small_files_share_a_batch(spark, tmp_path):
     assert batches(out, "latest_status") == 1
 
 
+def test_requests_are_planned_without_broadcasting_accounts_or_match_lists(spark, tmp_path, no_broadcast):
+    data_dir, out = str(tmp_path), str(tmp_path / "out")
+    land(spark, data_dir, "download_requests", [("a#1", "KR", "u1", None, 1, NOON), ("a", "KR", "u2", None, 2, NOON),
+                                                ("a#1", "KR", "u3", "q", 3, NOON), (None, "KR", "u4", None, 4, NOON)])
+    land(spark, data_dir, "accounts", [("asia", "a", "1", "p"), ("asia", "q", "1", "r")])
+    land(spark, data_dir, "match_history", [(p, f"KR_{p}", int(NOON.timestamp()), 420, "ranked") for p in "pqr"])
+    got = stream_queries.plan_requests_stream(spark, data_dir, out)
+    assert {(r.user_id, r.match_id) for r in got.collect()} == {("u1", "KR_p"), ("u3", "KR_q")}
+    events = spark.read.parquet(os.path.join(out, "status_events")).collect()
+    assert {(r.seq, r.puuid) for r in events} == {(1, "p"), (2, None), (3, "q"), (4, None)}
+
+
 def land_match(spark, data_dir):
     """One match whose summary and timeline are delivered in files of their own."""
     land(spark, data_dir, "deliveries", [("KR_1", NOON, "u", None, "POSTMATCH", summary(participant("p", slot=1)), 1),
