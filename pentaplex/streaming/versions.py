@@ -44,14 +44,22 @@ class VersionedTable:
         """The rows that a batch starts from: those of the last version before its own."""
         return self.read(max((v for v in self.versions() if v < version), default=-1))
 
+    def matching(self, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows whose key is among ``keys``; with ``left_anti`` the others.
+
+        A batch's keys grow with it, so they are never collected to be broadcast.
+        """
+        named = keys.select(*[F.col(k).alias(f"its_{k}") for k in self.keys]).distinct().hint("merge")
+        return rows.join(named, [F.col(k).eqNullSafe(F.col(f"its_{k}")) for k in self.keys], how)
+
     def merge(self, version: int, changed: DataFrame, keys: DataFrame | None = None) -> None:
         """Write a version in which ``changed`` takes the place of all rows with the same keys.
 
         ``keys`` may name further keys whose rows go. Keys can be null.
         """
-        gone = (changed if keys is None else keys).select(*[F.col(k).alias(f"gone_{k}") for k in self.keys]).distinct()
-        same = [F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in self.keys]
-        rows = self.before(version).join(gone, same, "left_anti").unionByName(changed)
+        rows = changed
+        if any(v < version for v in self.versions()):
+            rows = self.matching(self.before(version), changed if keys is None else keys, "left_anti").unionByName(changed)
         rows.write.format(self.kind).mode("overwrite").option("ignoreNullFields", "false").save(self._path(version))
         self.written.append(version)
         # Readers may still be busy with the version before. Older ones of this run are of no more use.

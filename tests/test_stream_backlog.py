@@ -73,6 +73,15 @@ def test_requests_are_planned_without_broadcasting_accounts_or_match_lists(spark
     assert {(r.seq, r.puuid) for r in events} == {(1, "p"), (2, None), (3, "q"), (4, None)}
 
 
+def test_later_status_records_are_merged_without_a_broadcast(spark, tmp_path, no_broadcast):
+    data_dir, out = str(tmp_path), str(tmp_path / "out")
+    for first in (0, 2):
+        rows = [(f"u{i}", "a#1", "KR", None, "PROCESSING", NOON, None, i + first) for i in range(first, first + 4)]
+        spark.createDataFrame(rows, SCHEMAS["status_log"]).write.mode("append").parquet(f"{data_dir}/status_log.parquet")
+        got = stream_queries.latest_status_stream(spark, data_dir, out)
+    assert {(r.user_id, r.seq) for r in got.collect()} == {("u0", 0), ("u1", 1), ("u2", 4), ("u3", 5), ("u4", 6), ("u5", 7)}
+
+
 def land_match(spark, data_dir):
     """One match whose summary and timeline are delivered in files of their own."""
     land(spark, data_dir, "deliveries", [("KR_1", NOON, "u", None, "POSTMATCH", summary(participant("p", slot=1)), 1),
