@@ -12,7 +12,7 @@ from pentaplex.operators import deliveries as dl
 from pentaplex.operators.match_stats import score_of
 from pentaplex.operators.outputs import fan_out_records, utf16_bytes
 from pentaplex.sources import records, topics
-from pentaplex.streaming.jobs import checked_documents, keep_late, reduced_payload, run
+from pentaplex.streaming.jobs import checked_documents, keep_late, reduced_payload, run, spread
 from pentaplex.streaming.pairing import pair_stream
 
 INPUT = "match-data"
@@ -60,7 +60,7 @@ def match_topics_stream(spark: SparkSession, stream: DataFrame, schemas: DataFra
     schemas.write.mode("overwrite").parquet(kept)
     schemas = spark.read.schema(records.REGISTRY).parquet(kept)
     latest, root = latest_schemas(schemas, [ARCHIVE, *OUTPUTS.values()]), os.path.join(out_dir, "topics")
-    pairs = pair_stream(checked_documents(document_rows(stream, schemas), out_dir, reduced_payload()))
+    pairs = pair_stream(checked_documents(document_rows(spread(stream), schemas), out_dir, reduced_payload()))
 
     def message(rows: DataFrame, topic: str, values: dict[str, Column]) -> DataFrame:
         schema_id, text = latest[topic]

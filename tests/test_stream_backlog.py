@@ -142,3 +142,15 @@ def test_pairing_checks_small_files_in_one_batch(spark, tmp_path):
     land_match(spark, str(tmp_path))
     got = stream_queries.pair_documents_stream(spark, str(tmp_path), str(tmp_path / "out"))
     assert [tuple(r) for r in got.collect()] == [("KR_1", 2, 1, 2)] and batches(str(tmp_path / "out"), "checked") == 1
+
+
+def test_documents_of_one_row_group_are_checked_by_many_tasks(spark, tmp_path):
+    land(spark, str(tmp_path), "deliveries", [(f"KR_{i // 2}", NOON, "u", None, ("POSTMATCH", "BYTIME")[i % 2], "{}", i)
+                                              for i in range(40)], files=1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = stream_queries.pair_documents_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert pairs.count() == 20
+    assert len([f for f in os.listdir(tmp_path / "out/checked/batch=0000000000") if f.endswith(".parquet")]) > 1
