@@ -1,6 +1,7 @@
 """A backlog of many small files: micro-batches follow its size. All rows here are made up for the tests."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -154,3 +155,15 @@ def test_documents_of_one_row_group_are_checked_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert pairs.count() == 20
     assert len([f for f in os.listdir(tmp_path / "out/checked/batch=0000000000") if f.endswith(".parquet")]) > 1
+
+
+def payloads(spark, out):
+    return {r.data_type: r.payload for r in spark.read.parquet(str(out / "checked/batch=0000000000")).collect()}
+
+
+def test_player_stats_carry_only_results_through_pairing(spark, tmp_path):
+    land_match(spark, str(tmp_path))
+    stream_queries.player_stats_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    carried = payloads(spark, tmp_path / "out")
+    assert set(json.loads(carried["POSTMATCH"])["participants"][0]) <= {"puuid", "team", "kills", "deaths", "assists"}
+    assert carried["BYTIME"] is None
