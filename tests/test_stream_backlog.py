@@ -167,3 +167,10 @@ def test_player_stats_carry_only_results_through_pairing(spark, tmp_path):
     carried = payloads(spark, tmp_path / "out")
     assert set(json.loads(carried["POSTMATCH"])["participants"][0]) <= {"puuid", "team", "kills", "deaths", "assists"}
     assert carried["BYTIME"] is None
+
+
+def test_published_stats_carry_no_timelines_through_pairing(spark, tmp_path):
+    land_match(spark, str(tmp_path))
+    stream_queries.publish_stats(spark, str(tmp_path), str(tmp_path / "out"))
+    carried = payloads(spark, tmp_path / "out")
+    assert json.loads(carried["POSTMATCH"])["participants"][0]["slot"] == 1 and carried["BYTIME"] is None
