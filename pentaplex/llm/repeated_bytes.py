@@ -28,7 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pentaplex.llm.batches import binary_column, flat_bytes, map_texts, ranges, slices, written
+from pentaplex.llm.batches import (SLICE_BYTES, binary_column, cut as cut_rows, flat_bytes, map_texts, ranges,
+                                   slices, written)
 
 LENGTH = 100
 # Bytes that are named at once.
@@ -132,10 +133,37 @@ def grouped_windows(docs: DataFrame, length: int) -> DataFrame:
                      f"pick bigint, name bigint, known boolean, id {kind}, doc bigint, at int, n int", group)
 
 
+def group_bytes(docs: DataFrame, groups: DataFrame, length: int) -> DataFrame:
+    """The bytes of the ``groups`` listed for each document, a row for each group.
+
+    This takes all columns of ``docs``, so that Spark can use one shuffle of the texts here and where they are cut.
+    """
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            data, bounds = flat_bytes(part.column("text"))
+            row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("groups")).to_numpy())
+            found, taken = part.column("groups").flatten(), pa.array(row)
+            start = found.field("at").to_numpy() + bounds[row]
+            size = found.field("n").to_numpy().astype(np.int64) + length - 1
+            rows = pa.record_batch([
+                part.column("id").take(taken), part.column("doc").take(taken), found.field("pick"),
+                found.field("at"), found.field("n"), pa.array(start), pa.array(size)],
+                ["id", "doc", "pick", "at", "n", "start", "size"])
+            for some in cut_rows(rows, rows.column("size"), SLICE_BYTES):
+                start, size = some.column("start").to_numpy(), some.column("size").to_numpy()
+                yield pa.record_batch([*some.columns[:5], binary_column(
+                    data[ranges(start, size)], np.concatenate([[0], np.cumsum(size)]))], [*some.schema.names[:5], "data"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.join(groups, "doc").select("id", "doc", "row", "text", "groups").mapInArrow(
+        take, f"id {kind}, doc bigint, pick bigint, at int, n int, data binary")
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """(doc, windows): where windows of a document start that occur earlier, as (first, number) pairs.
 
-    ``docs`` has the columns ``id``, ``doc`` (a hash of id and text) and ``text``.
+    ``docs`` has the columns ``id``, ``doc`` (a hash of id and text), ``row`` and ``text``.
     """
     same = Window.partitionBy("pick")
     again = F.col("known") | (F.dense_rank().over(Window.partitionBy("pick", "name").orderBy("id", "doc", "at")) > 1)
@@ -152,16 +180,14 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         return F.struct(at.alias("at"), n.alias("n"))
 
     # Each group travels as its bytes, which are fewer than the names of its windows.
-    open_groups = (docs.join(first_round.select("doc", F.filter("groups", lambda g: g.pick.isNotNull()).alias("groups"))
-                             .filter(F.size("groups") > 0), "doc")
-                   .select("id", "doc", F.col("text").cast("binary").alias("text"), F.explode("groups").alias("g")))
-    split = F.when(F.col("g.pick") == 0, F.transform(F.sequence(F.lit(0), F.col("g.n") - 1),
-                                                     lambda i: piece(F.col("g.at") + i, F.lit(1)))
-                   ).otherwise(F.array(piece(F.col("g.at"), F.col("g.n"))))
-    data = F.substring("text", F.col("p.at") + 1, F.col("p.n") + (length - 1))
-    dealt = (open_groups.select("id", "doc", "text", "g.pick", F.explode(split).alias("p"))
-             .select("id", "doc", "pick", "p.at", "p.n", data.alias("data"))
-             .withColumn("pick", F.when(F.col("pick") == 0, F.xxhash64("data")).otherwise(F.col("pick")))
+    open_groups = group_bytes(docs, first_round.select("doc", F.filter("groups", lambda g: g.pick.isNotNull()).alias("groups"))
+                              .filter(F.size("groups") > 0), length)
+    split = F.col("pick") == 0
+    data = F.when(split, F.substring("data", F.col("i") + 1, F.lit(length))).otherwise(F.col("data"))
+    dealt = (open_groups.withColumn("i", F.explode(F.when(split, F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.array(F.lit(0)))))
+             .select("id", "doc", "pick", (F.col("at") + F.col("i")).alias("at"), F.when(split, 1).otherwise(F.col("n")).alias("n"),
+                     data.alias("data"))
+             .withColumn("pick", F.when(split, F.xxhash64("data")).otherwise(F.col("pick")))
              .repartition("pick"))
     windows = dealt.select("pick", "id", "doc", "at", "data", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
     named = windows.select("pick", "id", "doc", "at", "i",
@@ -198,15 +224,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
     text, key = F.coalesce(F.col(names[text_col]).cast("string"), F.lit("")), F.col(names[id_col])
     plain = docs.toDF(*names.values()).withColumns({"id": key, "shown": text}).withColumn("doc", F.xxhash64("id", "shown"))
-    texts = plain.select("id", "doc", F.col("shown").alias("text"))
-    found = repeated_windows(texts, length)
     row = F.struct(*[F.col(n).alias(c) for c, n in names.items() if c != text_col])
-    joined = plain.select("doc", row.alias("row"), F.col("shown").alias("text")).join(found, "doc", "left").drop("doc")
+    texts = plain.select("id", "doc", row.alias("row"), F.col("shown").alias("text"))
+    joined = texts.join(repeated_windows(texts, length), "doc", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
             yield pa.record_batch([part.column("row"), part.column("text"), *cut_bytes(
                 part.column("text"), part.column("windows"), length)], ["row", "text", "kept", "n_removed", "n_spans"])
 
-    schema = joined.drop("windows").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
-    return joined.select("row", "text", "windows").mapInArrow(cut, schema)
+    schema = joined.select("row", "text").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
+    # All columns of ``texts`` are taken, as in ``group_bytes``: one shuffle of the texts serves both.
+    return joined.select("id", "doc", "row", "text", "windows").mapInArrow(cut, schema)

@@ -3,12 +3,13 @@
 import collections
 import hashlib
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pentaplex.llm import prefix_trie, queries, repeated_bytes, word_runs
+from pentaplex.llm import batches, prefix_trie, queries, repeated_bytes, word_runs
 from pentaplex.llm.batches import words_of
 
 ODD = [None, "", "  \n\t", "a", "é ́x  日本", "x" * 500, "word " * 400, "one two\r\n" * 30, "one two\r\n" * 30]
@@ -101,6 +102,38 @@ def test_rows_with_one_id_and_text_lose_the_same_bytes(spark):
     assert got == [(1, "other", 0), (1, text, 0), (1, text, 0), (2, "so: ", len(text))]
 
 
+def test_texts_are_shuffled_once_for_the_removal_of_repeats(spark, capsys):
+    text = "some passage that is long enough"
+    docs = spark.createDataFrame([(1, text, 5), (2, "so: " + text, 6)], "doc_id int, text string, other int")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        repeated_bytes.remove_repeats(docs, 10).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    reused = [line for line in capsys.readouterr().out.splitlines() if "ReusedExchange" in line]
+    assert len([line for line in reused if "text" in line and "row" in line]) == 1
+
+
+def test_shuffle_files_of_an_intermediate_table_go_when_it_is_written(spark):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, setting = shuffle_files(), spark.conf.get(name)
+    table = batches.written(spark, spark.range(1000).repartition(7, "id"), "numbers")
+    for _ in range(100):
+        left = shuffle_files() - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left and table.count() == 1000 and spark.conf.get(name) == setting
+
+
 def trie_by_hand(conversations):
     members = collections.defaultdict(list)
     for conv, turns in conversations.items():
